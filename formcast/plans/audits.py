@@ -150,7 +150,8 @@ def feature_table_audit(features: DataFrame) -> DataFrame:
     """Row counts of each data-quality slice, one row per audit.
 
     The simple slices are conditional counts of one aggregate; copies and
-    unexplained missing defensive ranks add one aggregate each.
+    unexplained missing defensive ranks add one aggregate each. The three
+    one-row results are stacked with a union, never paired by a join.
     """
     slices = features.agg(
         F.count_if(F.col("full_name").isNull()).alias("missing_name"),
@@ -163,21 +164,14 @@ def feature_table_audit(features: DataFrame) -> DataFrame:
         ),
         F.count(F.lit(1)).alias("rows"),
     )
-    dups = duplicate_feature_rows(features).agg(F.count(F.lit(1)).alias("duplicate_rows"))
-    unexplained = unexplained_missing_defense_rank(features).agg(
-        F.count(F.lit(1)).alias("missing_defense_rank_unexplained")
+    names = ["missing_name", "missing_injuries", "missing_offense_rank", "missing_seasonavg",
+             "missing_depth", "missing_rush_avg_from_week5", "rows"]
+    stacked = F.array(*[F.struct(F.lit(a).alias("audit"), F.col(a).cast("bigint").alias("n_rows")) for a in names])
+    simple = slices.select(F.inline(stacked))
+
+    def counted(df: DataFrame, audit: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(audit).alias("audit"), "n_rows")
+
+    return counted(duplicate_feature_rows(features), "duplicate_rows").unionByName(simple).unionByName(
+        counted(unexplained_missing_defense_rank(features), "missing_defense_rank_unexplained")
     )
-    wide = slices.crossJoin(dups).crossJoin(unexplained)
-    order = [
-        "duplicate_rows",
-        "missing_name",
-        "missing_injuries",
-        "missing_offense_rank",
-        "missing_defense_rank_unexplained",
-        "missing_seasonavg",
-        "missing_depth",
-        "missing_rush_avg_from_week5",
-        "rows",
-    ]
-    rows = F.array(*[F.struct(F.lit(a).alias("audit"), F.col(a).cast("bigint").alias("n_rows")) for a in order])
-    return wide.select(F.inline(rows))

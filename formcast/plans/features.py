@@ -227,6 +227,16 @@ def depth_lookup(depth: DataFrame) -> DataFrame:
     )
 
 
+def player_lookback_columns() -> list[Column]:
+    """The 48 look-back columns of a player row, grouped by player and season.
+
+    Rows are ordered by week; ``game_id`` only orders rows of one week, which
+    are repeats of one game in this feed, so the result does not depend on
+    how Spark breaks the tie.
+    """
+    return lookback_columns(("player_id", "season"), ("week", "game_id"), ROLLED_MEASURES)
+
+
 def _week_slots() -> Column:
     """The depth slots of the row's own season and week, in slot order."""
     own_week = F.filter("depth_slots", lambda s: (s["season"] == F.col("season")) & (s["week"] == F.col("week")))
@@ -303,22 +313,38 @@ class FeatureJob:
     def player_rows(self) -> DataFrame:
         return player_game_rows(self.feeds.weekly)
 
-    def _player_window(self) -> Window:
-        return Window.partitionBy("player_id", "season").orderBy("week")
-
     @cached_property
     def player_lookback(self) -> DataFrame:
         """Player rows with all 48 look-back columns."""
-        cols = lookback_columns(("player_id", "season"), ("week",), ROLLED_MEASURES)
-        return self.player_rows.select("*", *cols)
+        return self.player_rows.select("*", *player_lookback_columns())
 
     @cached_property
     def player_form_with_ranks(self) -> DataFrame:
         """Every player-game with look-back features, opponent, home flag and both ranks."""
         ctx = self.club_context(with_injuries=False)
         rows = self.player_rows.join(ctx, list(CLUB_GAME_KEYS), "left")
-        cols = lookback_columns(("player_id", "season"), ("week",), ROLLED_MEASURES)
-        return rows.select("*", *cols)
+        return rows.select("*", *player_lookback_columns())
+
+    @cached_property
+    def player_team_ranks(self) -> DataFrame:
+        """Player rows with opponent, home flag and both clubs' ranks; no windows."""
+        return self.player_rows.join(self.club_context(with_injuries=False), list(CLUB_GAME_KEYS), "left")
+
+    @cached_property
+    def player_injury_context(self) -> DataFrame:
+        """Player rows with the club's weekly injury counts (NULL where none)."""
+        counts = self.team_injury_counts.withColumnRenamed("team", "posteam")
+        return self.player_rows.join(counts, ["season", "week", "posteam"], "left")
+
+    @cached_property
+    def nameless_players_in_directory(self) -> DataFrame:
+        """Directory rows whose id occurs on a player row without a name.
+
+        A semi join: each directory row appears at most once, and rows
+        without an id never match.
+        """
+        nameless = self.player_rows.where(F.col("full_name").isNull()).select(F.col("player_id").alias("gsis_id"))
+        return self.feeds.players.join(nameless, "gsis_id", "left_semi").select("gsis_id", "display_name")
 
     @cached_property
     def player_depth_rows(self) -> DataFrame:
@@ -354,8 +380,7 @@ class FeatureJob:
             .join(names, "player_id", "left")
             .join(slots, "player_id", "left")
         )
-        cols = lookback_columns(("player_id", "season"), ("week",), ROLLED_MEASURES)
-        windowed = rows.select("*", *cols)
+        windowed = rows.select("*", *player_lookback_columns())
         exploded = windowed.select(
             "*",
             F.explode_outer(_week_slots()).alias("depth_team"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffle
@@ -35,9 +38,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or write intermediate tables put them here, so
     the folder must be visible to every executor. There is no fallback to a
-    machine-local folder.
+    machine-local folder. The context's checkpoint directory is pointed at
+    the same folder when it has none, so ``DataFrame.checkpoint`` and the
+    tree learners' periodic checkpoints land there too.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for table ``name`` under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "formcast", f"{name}-{uuid.uuid4().hex}")

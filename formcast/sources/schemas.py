@@ -109,9 +109,20 @@ LABEL = "total_fantasy_points"
 BASELINE = "total_fantasy_points_exp"
 
 
+_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+}
+
+
 def _fields(spec: str) -> T.StructType:
-    """Build a StructType from ``"name type, name type, ..."``."""
-    return T.StructType.fromDDL(spec)
+    """Build a nullable StructType from ``"name type, name type, ..."``."""
+    pairs = [item.split() for item in spec.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in pairs])
 
 
 _WEEKLY_DOUBLES = (
