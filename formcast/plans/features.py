@@ -44,6 +44,12 @@ from formcast.sources.schemas import (
     TEAM_TOTAL_COLUMNS,
 )
 
+# Order of a player's rows within a season: week first, the rest only breaks ties.
+PLAYER_ROW_ORDER = ("week", "game_id", "posteam") + ROLLED_MEASURES
+
+# Order of a club's games within a season: week first, the rest only breaks ties.
+CLUB_GAME_ORDER = ("week", "game_id", "total_yards", "total_tds")
+
 PLAYER_ID_COLUMNS = ("season", "posteam", "week", "game_id", "player_id", "full_name", "position")
 CLUB_GAME_KEYS = ("season", "week", "posteam", "game_id")
 
@@ -94,7 +100,7 @@ def club_form(team_games: DataFrame, side: str) -> DataFrame:
     ``side="posteam"`` gives what a club gained; ``side="opponent"`` groups
     the same rows by the opponent, giving what a club allowed.
     """
-    w = Window.partitionBy(side, "season").orderBy("week")
+    w = Window.partitionBy(side, "season").orderBy(*CLUB_GAME_ORDER)
     return team_games.select(
         "season",
         side,
@@ -230,11 +236,12 @@ def depth_lookup(depth: DataFrame) -> DataFrame:
 def player_lookback_columns() -> list[Column]:
     """The 48 look-back columns of a player row, grouped by player and season.
 
-    Rows are ordered by week; ``game_id`` only orders rows of one week, which
-    are repeats of one game in this feed, so the result does not depend on
-    how Spark breaks the tie.
+    Rows are ordered by week. Rows of one player and week are normally exact
+    repeats, whose order cannot change the result; when they differ, the
+    game, club and measures order them, so the result never depends on how
+    Spark breaks a tie.
     """
-    return lookback_columns(("player_id", "season"), ("week", "game_id"), ROLLED_MEASURES)
+    return lookback_columns(("player_id", "season"), PLAYER_ROW_ORDER, ROLLED_MEASURES)
 
 
 def _week_slots() -> Column:
@@ -293,18 +300,26 @@ class FeatureJob:
         return team_injury_counts(self.out_players, self.compat)
 
     def club_context(self, with_injuries: bool) -> DataFrame:
-        """Per club-game: opponent, home flag, both ranks and optionally the injury counts."""
+        """Per club-game: opponent, home flag, both ranks and optionally the injury counts.
+
+        Exactly one row per club-game, so joining it never multiplies player
+        rows. A club-game whose totals were reported twice with different
+        values has two ranked rows; it takes the better (smaller) rank. The
+        rank tables come out of windows partitioned by season and week, so
+        this reduction reuses their partitioning.
+        """
+        keys = ["season", "week"]
         games = self.team_games.select(*CLUB_GAME_KEYS, "opponent").distinct()
+        offense = self.offense_rank.groupBy(*keys, "posteam").agg(F.min("offense_rank").alias("offense_rank"))
+        defense = self.defense_rank.groupBy(*keys, "opponent").agg(F.min("defense_rank").alias("defense_rank"))
         ctx = (
-            games.join(self.offense_rank.select("season", "week", "posteam", "offense_rank"),
-                       ["season", "week", "posteam"], "left")
-            .join(self.defense_rank.select("season", "week", "opponent", "defense_rank"),
-                  ["season", "week", "opponent"], "left")
+            games.join(offense, [*keys, "posteam"], "left")
+            .join(defense, [*keys, "opponent"], "left")
             .withColumn("home", home_flag("game_id", "posteam"))
         )
         if with_injuries:
             counts = self.team_injury_counts.withColumnRenamed("team", "posteam")
-            ctx = ctx.join(counts, ["season", "week", "posteam"], "left")
+            ctx = ctx.join(counts, [*keys, "posteam"], "left")
         return ctx
 
     # Player level ---------------------------------------------------------

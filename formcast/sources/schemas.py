@@ -162,3 +162,11 @@ PLAYERS_SCHEMA = _fields(
     "gsis_id string, display_name string, first_name string, last_name string, "
     "position string, latest_team string, status string, entry_year int, jersey_number int"
 )
+
+# Spark type name of every feature-table column.
+FEATURE_TABLE_TYPES = {
+    **{c: "string" for c in ("posteam", "opponent", "game_id", "player_id", "full_name", "position")},
+    **{c: "int" for c in ("season", "week", "offense_rank", "defense_rank", "home", "depth_team")},
+    **{c: "double" for c in SAME_GAME_MEASURES + LOOKBACK_COLUMNS},
+    **{c: "bigint" for c in INJURY_COUNT_COLUMNS},
+}
