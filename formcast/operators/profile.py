@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from formcast.operators.stats import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -38,48 +41,44 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column.
 
-    Statistics are over non-NULL cells. Quartiles interpolate linearly at
-    ``p * (count - 1)``. With ``exact=True`` they use Spark's ``percentile``,
-    whose partial buffers hold one entry per distinct value (not per row);
-    ``exact=False`` uses ``percentile_approx`` with a bounded sketch for
-    columns of very many distinct values.
+    Statistics are over non-NULL cells. Moments and extremes come from one
+    aggregate; quartiles interpolate linearly at ``p * (count - 1)`` and come
+    from ``exact_quantiles``, which never holds a whole column in one task.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    probs = [0.25, 0.5, 0.75]
     aggs: list[Column] = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`").cast("double")
-        q = F.percentile(v, F.array(*[F.lit(p) for p in probs])) if exact else F.percentile_approx(v, probs, 100000)
         aggs += [
-            F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     summary = df.agg(*aggs)
     rows = _stack(
         [
-            (
-                F.lit(c),
-                F.col(f"n{i}"),
-                F.col(f"mean{i}"),
-                F.col(f"std{i}"),
-                F.col(f"min{i}"),
-                F.col(f"q{i}")[0],
-                F.col(f"q{i}")[1],
-                F.col(f"q{i}")[2],
-                F.col(f"max{i}"),
-            )
+            (F.lit(c), F.col(f"mean{i}"), F.col(f"std{i}"), F.col(f"min{i}"), F.col(f"max{i}"))
             for i, c in enumerate(columns)
         ],
-        ["column", "count", "mean", "std", "min", "q25", "median", "q75", "max"],
+        ["column", "mean", "std", "min", "max"],
+    )
+    moments = summary.select(F.inline(rows))
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    return moments.join(F.broadcast(quartiles), "column").select(
+        "column",
+        F.col("n").alias("count"),
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q75"),
+        "max",
     )
-    return summary.select(F.inline(rows))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
@@ -104,15 +103,13 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
 
 
 def value_shares(df: DataFrame, column: str, digits: int = 2) -> DataFrame:
-    """Rows and rounded percentage per non-NULL value of ``column``.
+    """Rows (``n``) and rounded percentage (``pct``) per non-NULL value of ``column``.
 
-    The total is a one-row aggregate joined back by broadcast (it has one
-    row by construction). Rounding is half-to-even on the scaled value.
+    Counts are a grouped aggregate with a map-side partial step; the total
+    is a window over that grouped table, which has one row per category.
+    Rounding is half-to-even on the scaled value.
     """
-    present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = present.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
     scale = 10**digits
-    return counts.crossJoin(F.broadcast(total)).select(
-        column, "n", (F.rint(F.col("n") * 100.0 / F.col("_total") * scale) / scale).alias("pct")
-    )
+    return counts.select(column, "n", (F.rint(F.col("n") * 100.0 / total * scale) / scale).alias("pct"))

@@ -13,14 +13,19 @@ folder under ``spark.checkpoint.dir`` and returns the table read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formcast.plans import audits
+from formcast.operators.modeling import category_table, fit_indexers, rmse
+from formcast.operators.profile import value_shares
+from formcast.plans import audits, error_analysis, evaluation, relevance
 from formcast.plans.features import FeatureJob
 from formcast.session import output_dir
 from formcast.sources import csv_io
 from formcast.sources.feeds import Feeds
-from formcast.sources.schemas import LOOKBACK_COLUMNS
+from formcast.sources.schemas import LOOKBACK_COLUMNS, SEGMENT_CATEGORICALS
 
 # Player id used by the single-player history job.
 EXAMPLE_PLAYER_ID = "00-0000008"
@@ -284,3 +289,180 @@ def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each data-quality slice of the feature table."""
     return audits.feature_table_audit(_features(spark, data_dir))
 
+
+
+# Models ----------------------------------------------------------------------
+
+# Fitted results per session, feature folder and settings: the reports below
+# all read the tables one evaluation wrote instead of fitting again.
+_SEGMENT_RESULTS: dict[tuple, evaluation.SegmentResult] = {}
+_POOLED_RESULTS: dict[tuple, evaluation.PooledResult] = {}
+
+
+def _segment_result(spark: SparkSession, data_dir: str) -> evaluation.SegmentResult:
+    key = (id(spark), os.path.abspath(data_dir))
+    if key not in _SEGMENT_RESULTS:
+        _SEGMENT_RESULTS[key] = evaluation.SegmentEvaluation(spark, _features(spark, data_dir)).run()
+    return _SEGMENT_RESULTS[key]
+
+
+def _pooled_result(spark: SparkSession, data_dir: str) -> evaluation.PooledResult:
+    key = (id(spark), os.path.abspath(data_dir))
+    if key not in _POOLED_RESULTS:
+        _POOLED_RESULTS[key] = evaluation.PooledEvaluation(spark, _features(spark, data_dir)).run()
+    return _POOLED_RESULTS[key]
+
+
+def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible feature rows, outcomes removed, NULL filled by 0, label kept."""
+    return evaluation.model_input(_features(spark, data_dir)).select(
+        "player_id", "season", "week", "home", "position", "offense_rank", "defense_rank", "depth_team",
+        "seasonavg_total_fantasy_points", "last4avg_total_fantasy_points", "lastweek_total_fantasy_points",
+        "n_players_out", "n_starters_out", "n_second_string_out", "offensive_line_out", "qb_out",
+        "total_fantasy_points",
+    )
+
+
+def eligible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season and position segments with their row and player counts."""
+    return evaluation.model_input(_features(spark, data_dir)).groupBy("season", "position").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("player_id").alias("n_players")
+    )
+
+
+def eligible_position_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of model-eligible feature rows at each position."""
+    return value_shares(evaluation.eligible_rows(_features(spark, data_dir)), "position")
+
+
+def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category sets of the four categorical model inputs, from all eligible rows."""
+    inp = evaluation.model_input(_features(spark, data_dir))
+    return category_table(spark, fit_indexers(inp, SEGMENT_CATEGORICALS))
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training or seeded 20% holdout for each model-input row, per segment."""
+    prepared = evaluation.SegmentEvaluation(spark, _features(spark, data_dir)).prepared()
+    return prepared.select("player_id", "season", "week", "position", "holdout")
+
+
+def segment_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the feed's expected points per season and position, eligible rows."""
+    return evaluation.segment_baseline(_features(spark, data_dir)).select(
+        "season", "position", F.col("baseline_n").alias("n"), "baseline_rmse"
+    )
+
+
+def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected-points RMSE per segment, per position and overall."""
+    return evaluation.baseline_levels(_features(spark, data_dir))
+
+
+def evaluate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: fit on 80%, holdout RMSE beside the expected-points baselines."""
+    return evaluation.segment_summary(spark, _segment_result(spark, data_dir), _features(spark, data_dir))
+
+
+def _segment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_segment_result(spark, data_dir).predictions_path)
+
+
+def segment_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual points of every held-out row of every segment model."""
+    return _segment_predictions(spark, data_dir).select(
+        "season", "position", "player_id", "week", "prediction", "actual"
+    )
+
+
+def segment_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE per segment model and over all held-out rows."""
+    preds = _segment_predictions(spark, data_dir)
+    return preds.groupingSets([["season", "position"], []], "season", "position").agg(
+        F.count(F.lit(1)).alias("n"), rmse(F.col("prediction") - F.col("actual")).alias("rmse")
+    )
+
+
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised gain importance of each feature in each segment model."""
+    return spark.read.parquet(_segment_result(spark, data_dir).importances_path)
+
+
+def importance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importances with one row per feature and one column per segment model."""
+    long = gain_importance(spark, data_dir)
+    names = sorted(r["segment"] for r in long.select("segment").distinct().collect())
+    return long.groupBy("feature").pivot("segment", names).agg(F.first("importance"))
+
+
+def pooled_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pooled model: train and test sizes, holdout RMSE and baselines."""
+    return evaluation.pooled_summary(spark, _pooled_result(spark, data_dir))
+
+
+def pooled_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual points of each held-out row of the pooled model."""
+    preds = spark.read.parquet(_pooled_result(spark, data_dir).predictions_path)
+    return preds.select("player_id", "season", "week", "position", "prediction", "actual")
+
+
+def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tree splits on each feature in the pooled model."""
+    return spark.read.parquet(os.path.join(_pooled_result(spark, data_dir).splits_path, "counts"))
+
+
+# Error analysis ----------------------------------------------------------------
+
+
+def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment holdout predictions with absolute error, name and position."""
+    return error_analysis.labelled_predictions(_segment_predictions(spark, data_dir), _features(spark, data_dir))
+
+
+def error_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower and upper quartile of absolute error and the rows beyond them."""
+    return error_analysis.error_quartiles(labelled_predictions(spark, data_dir))
+
+
+def best_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five holdout predictions with the smallest absolute error."""
+    return error_analysis.best_predictions(labelled_predictions(spark, data_dir))
+
+
+def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout predictions with absolute error strictly above the upper quartile."""
+    return error_analysis.worst_predictions(labelled_predictions(spark, data_dir))
+
+
+def error_tail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position mix of the worst and best quarter against all holdout predictions."""
+    return error_analysis.error_tail_report(labelled_predictions(spark, data_dir))
+
+
+def position_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error-tail position mix, one row per population, one column per position."""
+    return error_analysis.position_share_table(error_tail_report(spark, data_dir))
+
+
+# Feature relevance ---------------------------------------------------------------
+
+
+def _relevance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relevance.relevance_rows(_features(spark, data_dir))
+
+
+def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of non-categorical pooled-model features."""
+    return relevance.correlation_matrix(_relevance_rows(spark, data_dir), evaluation.POOLED_NUMERIC)
+
+
+def feature_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual information of each non-categorical feature with the points label, ranked."""
+    scores = relevance.mutual_information(_relevance_rows(spark, data_dir), evaluation.POOLED_NUMERIC)
+    return relevance.ranked_mutual_information(scores)
+
+
+def weakest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features with the lowest mutual information with the label."""
+    scores = relevance.mutual_information(_relevance_rows(spark, data_dir), evaluation.POOLED_NUMERIC)
+    return relevance.weakest_features(scores)
