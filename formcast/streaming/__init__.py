@@ -1,0 +1,8 @@
+"""Incremental operation.
+
+The feeds arrive as whole weekly files and every job is a batch job over
+them: look-back frames, ranks and injury counts of a week depend on all
+earlier weeks of the season, so a new week is handled by re-running the
+jobs over the season's files (Parquet scans filter and prune by season).
+No streaming query is defined.
+"""
