@@ -45,7 +45,9 @@ from formcast.sources.schemas import (
 )
 
 # Order of a player's rows within a season: week first, the rest only breaks ties.
-PLAYER_ROW_ORDER = ("week", "game_id", "posteam") + ROLLED_MEASURES
+PLAYER_ROW_ORDER = ("week", "game_id", "posteam", "full_name", "position", "pass_attempt") + ROLLED_MEASURES + (
+    "fumble_lost",
+)
 
 # Order of a club's games within a season: week first, the rest only breaks ties.
 CLUB_GAME_ORDER = ("week", "game_id", "total_yards", "total_tds")
@@ -98,13 +100,16 @@ def club_form(team_games: DataFrame, side: str) -> DataFrame:
     """Prior-game average total yards and touchdowns per club and season.
 
     ``side="posteam"`` gives what a club gained; ``side="opponent"`` groups
-    the same rows by the opponent, giving what a club allowed.
+    the same rows by the opponent, giving what a club allowed. Each row
+    keeps its club-game keys, so ranks can be attached per club-game.
     """
     w = Window.partitionBy(side, "season").orderBy(*CLUB_GAME_ORDER)
     return team_games.select(
         "season",
-        side,
+        "posteam",
+        "opponent",
         "week",
+        "game_id",
         prior_expanding_mean("total_yards", w).alias("seasonavg_total_yards"),
         prior_expanding_mean("total_tds", w).alias("seasonavg_total_tds"),
         prior_trailing_mean("total_yards", w).alias("last4avg_total_yards"),
@@ -302,21 +307,22 @@ class FeatureJob:
     def club_context(self, with_injuries: bool) -> DataFrame:
         """Per club-game: opponent, home flag, both ranks and optionally the injury counts.
 
+        Built from the ranked offense rows, which hold every club-game, so
+        the club totals are aggregated once for both ranks and the context.
         Exactly one row per club-game, so joining it never multiplies player
-        rows. A club-game whose totals were reported twice with different
-        values has two ranked rows; it takes the better (smaller) rank. The
-        rank tables come out of windows partitioned by season and week, so
-        this reduction reuses their partitioning.
+        rows: a club-game whose totals were reported twice with different
+        values has two ranked rows and takes the better (smaller) rank. The
+        ranked rows come out of windows partitioned by season and week,
+        which these reductions reuse.
         """
         keys = ["season", "week"]
-        games = self.team_games.select(*CLUB_GAME_KEYS, "opponent").distinct()
-        offense = self.offense_rank.groupBy(*keys, "posteam").agg(F.min("offense_rank").alias("offense_rank"))
-        defense = self.defense_rank.groupBy(*keys, "opponent").agg(F.min("defense_rank").alias("defense_rank"))
-        ctx = (
-            games.join(offense, [*keys, "posteam"], "left")
-            .join(defense, [*keys, "opponent"], "left")
-            .withColumn("home", home_flag("game_id", "posteam"))
+        offense = (
+            weekly_dense_rank(self.offense_form, keys, "seasonavg_total_yards", "offense_rank", True)
+            .groupBy(*CLUB_GAME_KEYS, "opponent")
+            .agg(F.min("offense_rank").alias("offense_rank"))
         )
+        defense = self.defense_rank.groupBy(*keys, "opponent").agg(F.min("defense_rank").alias("defense_rank"))
+        ctx = offense.join(defense, [*keys, "opponent"], "left").withColumn("home", home_flag("game_id", "posteam"))
         if with_injuries:
             counts = self.team_injury_counts.withColumnRenamed("team", "posteam")
             ctx = ctx.join(counts, [*keys, "posteam"], "left")

@@ -43,7 +43,10 @@ def _frames(measures, part: str, order: str) -> str:
 
 # Window orders: week, then tie-breakers, with NULLs first as in Spark's ascending order.
 _CLUB_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("week", "game_id", "total_yards", "total_tds"))
-_PLAYER_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("week", "game_id", "posteam") + ROLLED_MEASURES)
+_PLAYER_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ("week", "game_id", "posteam", "full_name", "position", "pass_attempt") + ROLLED_MEASURES + ("fumble_lost",)
+)
 
 # The chain of common table expressions every feature query starts from.
 FEATURE_CTES = f"""
@@ -65,7 +68,7 @@ tg AS (
   FROM tg0
 ),
 off_form AS (
-  SELECT season, posteam, week,
+  SELECT season, posteam, week, game_id,
   {_frames(("total_yards", "total_tds"), "posteam, season", _CLUB_ORDER)}
   FROM tg
 ),
@@ -75,7 +78,7 @@ def_form AS (
   FROM tg
 ),
 off_rank AS (
-  SELECT season, week, posteam, seasonavg_total_yards,
+  SELECT season, week, posteam, game_id, seasonavg_total_yards,
     CASE WHEN seasonavg_total_yards IS NOT NULL THEN
       dense_rank() OVER (PARTITION BY season, week ORDER BY seasonavg_total_yards DESC NULLS LAST) END
       ::INTEGER AS offense_rank
@@ -107,8 +110,8 @@ ctx AS (
     CASE WHEN split_part(g.game_id, '_', 3) = g.posteam THEN 0 ELSE 1 END AS home,
     o.offense_rank, d.defense_rank
   FROM (SELECT DISTINCT season, week, posteam, game_id, opponent FROM tg) g
-  LEFT JOIN (SELECT season, week, posteam, min(offense_rank) AS offense_rank FROM off_rank GROUP BY ALL) o
-    ON o.season = g.season AND o.week = g.week AND o.posteam = g.posteam
+  LEFT JOIN (SELECT season, week, posteam, game_id, min(offense_rank) AS offense_rank FROM off_rank GROUP BY ALL) o
+    ON o.season = g.season AND o.week = g.week AND o.posteam = g.posteam AND o.game_id = g.game_id
   LEFT JOIN (SELECT season, week, opponent, min(defense_rank) AS defense_rank FROM def_rank GROUP BY ALL) d
     ON d.season = g.season AND d.week = g.week AND d.opponent = g.opponent
 ),
@@ -198,7 +201,7 @@ SELECT season, opponent, week, seasonavg_total_yards, seasonavg_total_tds, last4
 FROM def_form
 """
 
-OFFENSE_RANK_SQL = FEATURE_CTES + "SELECT * FROM off_rank"
+OFFENSE_RANK_SQL = FEATURE_CTES + "SELECT season, week, posteam, seasonavg_total_yards, offense_rank FROM off_rank"
 
 DEFENSE_RANK_SQL = FEATURE_CTES + "SELECT * FROM def_rank"
 
