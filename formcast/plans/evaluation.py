@@ -14,15 +14,14 @@ fit on the rest, score the holdout and compare the error with the feed's
 own expected points. The prepared input, the predictions and the
 importances are written as tables under ``spark.checkpoint.dir``, so
 reports built on them re-read small tables instead of re-training, and a
-lost executor costs a re-read rather than a re-fit. Results are kept per
-process for each feature folder and setting.
+lost executor costs a re-read rather than a re-fit.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -97,15 +96,23 @@ def _train_partitions(n_rows: int) -> int:
     return max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION))
 
 
-@dataclass
+@dataclass(frozen=True)
 class SegmentResult:
-    """Tables written by one segment evaluation."""
+    """Tables written by one segment evaluation, all under one folder."""
 
-    input_path: str
-    predictions_path: str
-    importances_path: str
-    categories: DataFrame = field(repr=False)
-    untrained: list = field(default_factory=list)
+    base: str
+
+    @property
+    def input_path(self) -> str:
+        return os.path.join(self.base, "input")
+
+    @property
+    def predictions_path(self) -> str:
+        return os.path.join(self.base, "predictions")
+
+    @property
+    def importances_path(self) -> str:
+        return os.path.join(self.base, "importances")
 
 
 class SegmentEvaluation:
@@ -131,11 +138,13 @@ class SegmentEvaluation:
         """Model input with the holdout flag (not yet written)."""
         return holdout_split(model_input(self.features), SEGMENT_KEYS, ROW_KEY, self.fraction, self.seed)
 
-    def run(self) -> SegmentResult:
+    def run(self, base: str | None = None) -> SegmentResult:
+        """Fit, score and write the tables under ``base`` (a new folder by default)."""
         spark = self.spark
+        base = base or output_dir(spark, "segment_evaluation")
         prepared = self.prepared()
         indexers = fit_indexers(prepared, SEGMENT_CATEGORICALS)
-        input_path = output_dir(spark, "segment_model_input")
+        input_path = os.path.join(base, "input")
         encode(prepared, indexers).write.parquet(input_path)
         table = spark.read.parquet(input_path)
         n_categories = max(len(m.labels) for m in indexers) + 1
@@ -160,10 +169,9 @@ class SegmentEvaluation:
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(segments)))) as pool:
             fitted = list(pool.map(fit, segments))
 
-        parts, importance_rows, untrained = [], [], []
+        parts, importance_rows = [], []
         for (season, position), model in fitted:
             if model is None:
-                untrained.append((season, position))
                 continue
             held = table.where((F.col("season") == season) & (F.col("position") == position) & F.col("holdout"))
             parts.append(
@@ -175,7 +183,7 @@ class SegmentEvaluation:
             name = f"{season}_{position}"
             importance_rows += [(name, f, v) for f, v in feature_importance_rows(model, SEGMENT_FEATURES)]
 
-        predictions_path = output_dir(spark, "segment_predictions")
+        predictions_path = os.path.join(base, "predictions")
         if parts:
             union = parts[0]
             for p in parts[1:]:
@@ -188,20 +196,31 @@ class SegmentEvaluation:
             )
             empty.write.parquet(predictions_path)
 
-        importances_path = output_dir(spark, "segment_importances")
+        importances_path = os.path.join(base, "importances")
         spark.createDataFrame(importance_rows, "segment string, feature string, importance double").write.parquet(
             importances_path
         )
-        return SegmentResult(input_path, predictions_path, importances_path, category_table(spark, indexers), untrained)
+        category_table(spark, indexers).write.parquet(os.path.join(base, "categories"))
+        return SegmentResult(base)
 
 
-@dataclass
+@dataclass(frozen=True)
 class PooledResult:
-    """Tables written by the pooled evaluation."""
+    """Tables written by the pooled evaluation, all under one folder."""
+
+    base: str
+
+    @property
+    def input_path(self) -> str:
+        return os.path.join(self.base, "input")
+
+    @property
+    def predictions_path(self) -> str:
+        return os.path.join(self.base, "predictions")
 
-    input_path: str
-    predictions_path: str
-    splits_path: str
+    @property
+    def splits_path(self) -> str:
+        return os.path.join(self.base, "splits")
 
 
 class PooledEvaluation:
@@ -221,29 +240,32 @@ class PooledEvaluation:
         self.fraction = fraction
         self.seed = seed
 
-    def run(self) -> PooledResult:
+    def run(self, base: str | None = None) -> PooledResult:
+        """Fit, score and write the tables under ``base`` (a new folder by default)."""
         spark = self.spark
+        base = base or output_dir(spark, "pooled_evaluation")
+        result = PooledResult(base)
         prepared = holdout_split(
             model_input(self.features, POOLED_NUMERIC, POOLED_CATEGORICALS), (), ROW_KEY, self.fraction, self.seed
         )
         indexers = fit_indexers(prepared, POOLED_CATEGORICALS)
-        input_path = output_dir(spark, "pooled_model_input")
+        input_path = result.input_path
         encode(prepared, indexers).write.parquet(input_path)
         table = spark.read.parquet(input_path)
         n_categories = max(len(m.labels) for m in indexers) + 1
         n_train = table.where(~F.col("holdout")).count()
         train = table.where(~F.col("holdout")).coalesce(_train_partitions(n_train))
         model = fit_regressor(train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, self.params, n_categories)
-        predictions_path = output_dir(spark, "pooled_predictions")
+        predictions_path = result.predictions_path
         model.transform(table.where(F.col("holdout"))).select(
             "player_id", "season", "week", "position", F.col("prediction").cast("double"),
             F.col(LABEL).alias("actual"), RAW_LABEL, EXPECTED,
         ).write.parquet(predictions_path)
-        splits_path = output_dir(spark, "pooled_split_counts")
+        splits_path = result.splits_path
         split_counts(spark, model, POOLED_FEATURES, os.path.join(splits_path, "model")).write.parquet(
             os.path.join(splits_path, "counts")
         )
-        return PooledResult(input_path, predictions_path, splits_path)
+        return result
 
 
 def segment_summary(spark: SparkSession, result: SegmentResult, features: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ folder under ``spark.checkpoint.dir`` and returns the table read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from formcast.operators.modeling import category_table, fit_indexers, rmse
 from formcast.operators.profile import value_shares
 from formcast.plans import audits, error_analysis, evaluation, relevance
 from formcast.plans.features import FeatureJob
-from formcast.session import output_dir
+from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
 from formcast.sources.feeds import Feeds
 from formcast.sources.schemas import LOOKBACK_COLUMNS, SEGMENT_CATEGORICALS
@@ -293,24 +294,36 @@ def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models ----------------------------------------------------------------------
 
-# Fitted results per session, feature folder and settings: the reports below
-# all read the tables one evaluation wrote instead of fitting again.
-_SEGMENT_RESULTS: dict[tuple, evaluation.SegmentResult] = {}
-_POOLED_RESULTS: dict[tuple, evaluation.PooledResult] = {}
+# Fitted results are written once per feed contents and setting under the
+# shared checkpoint folder and found again by later runs and reports: a
+# digest of the feeds' sizes and modification times names the folder, and a
+# finished evaluation is published there with one atomic rename.
+_FEEDS = ("weekly_stats", "depth_charts", "injuries", "players")
+
+
+def _evaluation_dir(spark: SparkSession, data_dir: str, name: str, settings: object) -> str:
+    paths = [os.path.join(data_dir, f"{feed}.parquet") for feed in _FEEDS]
+    digest = fingerprint(spark, paths)
+    setting = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
+    return os.path.join(checkpoint_dir(spark), "formcast", "evaluations", f"{name}-{digest}-{setting}")
 
 
 def _segment_result(spark: SparkSession, data_dir: str) -> evaluation.SegmentResult:
-    key = (id(spark), os.path.abspath(data_dir))
-    if key not in _SEGMENT_RESULTS:
-        _SEGMENT_RESULTS[key] = evaluation.SegmentEvaluation(spark, _features(spark, data_dir)).run()
-    return _SEGMENT_RESULTS[key]
+    job = evaluation.SegmentEvaluation(spark, _features(spark, data_dir))
+    target = _evaluation_dir(spark, data_dir, "segments", (job.params, job.fraction, job.seed))
+    if not path_exists(spark, target):
+        written = job.run()
+        target = publish(spark, written.base, target)
+    return evaluation.SegmentResult(target)
 
 
 def _pooled_result(spark: SparkSession, data_dir: str) -> evaluation.PooledResult:
-    key = (id(spark), os.path.abspath(data_dir))
-    if key not in _POOLED_RESULTS:
-        _POOLED_RESULTS[key] = evaluation.PooledEvaluation(spark, _features(spark, data_dir)).run()
-    return _POOLED_RESULTS[key]
+    job = evaluation.PooledEvaluation(spark, _features(spark, data_dir))
+    target = _evaluation_dir(spark, data_dir, "pooled", (job.params, job.fraction, job.seed))
+    if not path_exists(spark, target):
+        written = job.run()
+        target = publish(spark, written.base, target)
+    return evaluation.PooledResult(target)
 
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

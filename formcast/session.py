@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -54,3 +55,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for table ``name`` under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "formcast", f"{name}-{uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def publish(spark: SparkSession, source: str, target: str) -> str:
+    """Move a finished folder ``source`` to ``target`` unless ``target`` exists; return the folder to use.
+
+    A rename is atomic on the common cluster file systems, so readers see
+    either no ``target`` or a complete one. When another run published
+    ``target`` first, that copy is used and ``source`` stays as it is.
+    """
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return target
+    return target if fs.exists(dst) else source
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the size and modification time of each path."""
+    parts = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        status = fs.getFileStatus(hpath)
+        summary = fs.getContentSummary(hpath)
+        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
