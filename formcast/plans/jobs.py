@@ -13,6 +13,7 @@ folder under ``spark.checkpoint.dir`` and returns the table read back.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -32,6 +33,32 @@ from formcast.sources.schemas import LOOKBACK_COLUMNS, SEGMENT_CATEGORICALS
 EXAMPLE_PLAYER_ID = "00-0000008"
 
 
+# Tables that are expensive to rebuild (the feature table, fitted model
+# results) are written once per feed contents, library source and setting
+# under the shared checkpoint folder, and found again by later jobs and runs:
+# a digest of the feeds' sizes and modification times, of the package source
+# and of the settings names the folder, and a finished table is published
+# there with one atomic rename.
+_FEEDS = ("weekly_stats", "depth_charts", "injuries", "players")
+
+
+@functools.cache
+def _source_digest() -> str:
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for root, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(root, name), "rb") as fh:
+                digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, settings: object) -> str:
+    paths = [os.path.join(data_dir, f"{feed}.parquet") for feed in _FEEDS]
+    key = hashlib.sha1(f"{fingerprint(spark, paths)}|{_source_digest()}|{settings!r}".encode()).hexdigest()[:20]
+    return os.path.join(checkpoint_dir(spark), "formcast", "stored", f"{name}-{key}")
+
+
 def _job(spark: SparkSession, data_dir: str) -> FeatureJob:
     return FeatureJob.from_dir(spark, data_dir)
 
@@ -176,11 +203,13 @@ def nameless_players_in_directory(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 83-column feature table, write it as Parquet and read it back."""
-    path = output_dir(spark, "feature_table")
-    _job(spark, data_dir).feature_table.write.parquet(path)
-    table = spark.read.parquet(path)
-    return table.select(
+    """Build the 83-column feature table, write it as Parquet and read it back.
+
+    The table is written once per feed contents and library version under
+    the shared checkpoint folder (see ``_stored``); later calls, and every
+    audit, profile and model job, read that written table.
+    """
+    return _features(spark, data_dir).select(
         "season", "posteam", "offense_rank", "opponent", "defense_rank", "week", "game_id", "home",
         "player_id", "full_name", "position", "total_fantasy_points", "seasonavg_total_fantasy_points",
         "depth_team", "n_players_out", "n_starters_out", "n_second_string_out", "offensive_line_out", "qb_out",
@@ -190,7 +219,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_feature_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as headed CSV (missing as NA) and read it back."""
     path = output_dir(spark, "feature_table_csv")
-    features = _job(spark, data_dir).feature_table
+    features = _features(spark, data_dir)
     csv_io.write_csv(features, path)
     back = csv_io.read_csv(spark, path, features.schema)
     return back.select(
@@ -200,7 +229,13 @@ def export_feature_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir).feature_table
+    """The written feature table of ``data_dir``, built and published on first use."""
+    target = _stored(spark, data_dir, "feature_table", ())
+    if not path_exists(spark, target):
+        path = output_dir(spark, "feature_table")
+        _job(spark, data_dir).feature_table.write.parquet(path)
+        target = publish(spark, path, target)
+    return spark.read.parquet(target)
 
 
 # Audits of the feature table -------------------------------------------------
@@ -294,23 +329,9 @@ def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models ----------------------------------------------------------------------
 
-# Fitted results are written once per feed contents and setting under the
-# shared checkpoint folder and found again by later runs and reports: a
-# digest of the feeds' sizes and modification times names the folder, and a
-# finished evaluation is published there with one atomic rename.
-_FEEDS = ("weekly_stats", "depth_charts", "injuries", "players")
-
-
-def _evaluation_dir(spark: SparkSession, data_dir: str, name: str, settings: object) -> str:
-    paths = [os.path.join(data_dir, f"{feed}.parquet") for feed in _FEEDS]
-    digest = fingerprint(spark, paths)
-    setting = hashlib.sha1(repr(settings).encode()).hexdigest()[:8]
-    return os.path.join(checkpoint_dir(spark), "formcast", "evaluations", f"{name}-{digest}-{setting}")
-
-
 def _segment_result(spark: SparkSession, data_dir: str) -> evaluation.SegmentResult:
     job = evaluation.SegmentEvaluation(spark, _features(spark, data_dir))
-    target = _evaluation_dir(spark, data_dir, "segments", (job.params, job.fraction, job.seed))
+    target = _stored(spark, data_dir, "segments", (job.params, job.fraction, job.seed))
     if not path_exists(spark, target):
         written = job.run()
         target = publish(spark, written.base, target)
@@ -319,7 +340,7 @@ def _segment_result(spark: SparkSession, data_dir: str) -> evaluation.SegmentRes
 
 def _pooled_result(spark: SparkSession, data_dir: str) -> evaluation.PooledResult:
     job = evaluation.PooledEvaluation(spark, _features(spark, data_dir))
-    target = _evaluation_dir(spark, data_dir, "pooled", (job.params, job.fraction, job.seed))
+    target = _stored(spark, data_dir, "pooled", (job.params, job.fraction, job.seed))
     if not path_exists(spark, target):
         written = job.run()
         target = publish(spark, written.base, target)
