@@ -221,3 +221,31 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     with open([os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "id,name,x"
+
+
+def test_select_by_position_skips_group_keys(spark):
+    from formcast.operators.columns import drop_columns, relocate_column, select_by_position
+
+    df = spark.createDataFrame([(1, 2, 3, 4, 5)], "g int, a int, b int, c int, d int")
+    assert select_by_position(df, [(2, 3)], exclude=["g"]).columns == ["g", "b", "c"]
+    assert select_by_position(df, [(1, 1), (4, 5)]).columns == ["g", "c", "d"]
+    with pytest.raises(IndexError):
+        select_by_position(df, [(4, 6)])
+    with pytest.raises(KeyError):
+        drop_columns(df, ["zz"])
+    assert relocate_column(df, "d", before="a").columns == ["g", "d", "a", "b", "c"]
+    assert relocate_column(df, "g", after="d").columns == ["a", "b", "c", "d", "g"]
+
+
+def test_prediction_labels_match_the_game_or_only_the_player(spark):
+    from formcast.plans.error_analysis import labelled_predictions
+
+    feats = spark.createDataFrame(
+        [("p1", 2021, w, "Name", "WR") for w in (5, 6, 7)],
+        "player_id string, season int, week int, full_name string, position string",
+    )
+    preds = spark.createDataFrame([("p1", 2021, 5, 10.0, 12.0)], "player_id string, season int, week int, prediction double, actual double")
+    exact = labelled_predictions(preds, feats).collect()
+    assert len(exact) == 1 and exact[0].absolute_error == 2.0 and exact[0].position == "WR"
+    old = labelled_predictions(preds, feats, compat=True).collect()
+    assert sorted(r.week_y for r in old) == [5, 6, 7] and {r.week_x for r in old} == {5}
