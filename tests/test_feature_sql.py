@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from formcast.plans import features_sql, jobs
+from formcast.plans import evaluation_sql, features_sql, jobs
 from tests.compare import assert_same_rows, duck
 
 QUERIES = [
@@ -55,6 +55,14 @@ QUERIES = [
 
 ORDERED = ["missing_depth_position_counts", "nameless_player_ids_head"]
 
+MODEL_INPUT = [
+    "prepare_model_input",
+    "eligible_segments",
+    "eligible_position_shares",
+    "segment_baseline_rmse",
+    "baseline_rmse",
+]
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
@@ -73,3 +81,10 @@ def test_ordered_matches_reference_sql(spark, folder, name):
     con = duck(folder)
     sql = getattr(features_sql, f"{name.upper()}_SQL")
     assert_same_rows(getattr(jobs, name)(spark, folder), con, sql, ordered=True)
+
+
+@pytest.mark.parametrize("name", MODEL_INPUT)
+def test_model_input_matches_reference_sql(spark, folder, name):
+    con = duck(folder)
+    sql = getattr(evaluation_sql, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
