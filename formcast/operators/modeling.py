@@ -1,9 +1,9 @@
 """Model preparation, seeded holdout splits and boosted-tree regressors on Spark ML.
 
 Everything here is distributed: the split ranks rows inside hash buckets
-rather than inside whole segments, the tree learner is Spark ML's
-``GBTRegressor``, and only model-sized values (segment keys, category
-labels, importances) reach the driver.
+rather than inside whole segments, category codes are numbered the same
+way, the tree learner is Spark ML's ``GBTRegressor``, and only model-sized
+values (segment keys, category counts, importances) reach the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,32 +74,108 @@ def holdout_split(
     )
 
 
-def fit_indexers(df: DataFrame, columns: Sequence[str]) -> list[StringIndexerModel]:
-    """Category sets of ``columns`` from all rows of ``df``; unseen values get their own code."""
-    indexers = [
-        StringIndexer(
-            inputCol=c, outputCol=c + INDEX_SUFFIX, stringOrderType="alphabetAsc", handleInvalid="keep"
-        )
-        for c in columns
-    ]
-    return [i.fit(df) for i in indexers]
+def dense_codes(values: DataFrame, group: str, value: str, buckets: int = 4096) -> DataFrame:
+    """``values`` (distinct ``(group, value)`` rows) with ``code`` numbering the values 0..k-1 per group.
+
+    Numbered without gathering a group in one task: values fall into hash
+    buckets, bucket sizes (at most groups x buckets rows) give each bucket's
+    offset, and values are ranked only inside their bucket. Codes are
+    deterministic; their order follows the hash, not the text.
+    """
+    rows = values.withColumn("_b", F.pmod(F.xxhash64(F.col(value)), F.lit(buckets)))
+    sizes = rows.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    offsets = sizes.select(
+        group,
+        "_b",
+        F.coalesce(
+            F.sum("_bn").over(
+                Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    within = F.row_number().over(Window.partitionBy(group, "_b").orderBy(F.col(value).asc_nulls_first())) - 1
+    return (
+        rows.join(offsets, [group, "_b"], "left")
+        .select(group, value, (F.col("_before") + within).cast("int").alias("code"))
+    )
+
 
+def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (feature, value, code) over all rows of ``df``; values as text.
 
-def encode(df: DataFrame, indexers: Sequence[StringIndexerModel]) -> DataFrame:
-    """``df`` with each categorical column's code added as ``<column>_code``."""
-    for model in indexers:
-        df = model.transform(df)
+    The distinct step aggregates map-side, so each task ships each of its
+    values once, and the codes are numbered by ``dense_codes``; no category
+    list is collected to the driver.
+    """
+    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    pairs = as_text.unpivot([], list(columns), "feature", "value").distinct()
+    return dense_codes(pairs, "feature", "value")
+
+
+def category_arity(codes: DataFrame) -> dict[str, int]:
+    """Number of values of each feature in a code table (one small row per feature)."""
+    return {r["feature"]: int(r["k"]) for r in codes.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()}
+
+
+def _nominal(column: Column, name: str, arity: int) -> Column:
+    """``column`` marked as a category with ``arity`` values, so tree learners split it as a set."""
+    return column.alias(name, metadata={"ml_attr": {"type": "nominal", "name": name, "num_vals": arity}})
+
+
+def attach_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str], max_arity: int) -> DataFrame:
+    """``df`` with ``<column>_code`` for each categorical column, looked up in ``codes``.
+
+    Columns with at most ``max_arity`` values carry nominal metadata and are
+    split by the tree learner as categories. Wider columns (club codes and
+    ranks grow with the number of clubs) keep a plain integer code here; the
+    learner sees them through ``TargetMeanCodes``, fitted on training rows.
+    Each lookup is a join on a table of one row per category value, which
+    adaptive execution broadcasts when it is small.
+    """
+    arity = category_arity(codes)
+    for c in columns:
+        lookup = codes.where(F.col("feature") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
+        name = c + INDEX_SUFFIX
+        joined = df.join(lookup, F.col(c).cast("string").eqNullSafe(F.col("_v")), "left")
+        code = F.col("_c")
+        if arity.get(c, 0) <= max_arity:
+            code = _nominal(code, name, arity.get(c, 0) + 1)
+        else:
+            code = code.alias(name)
+        df = joined.select(*[F.col(x) for x in df.columns if x != name], code).drop("_v", "_c")
     return df
 
 
-def category_table(spark: SparkSession, indexers: Sequence[StringIndexerModel]) -> DataFrame:
-    """One row per (feature, value, code) of fitted category sets."""
-    rows = [
-        (model.getInputCol(), label, code)
-        for model in indexers
-        for code, label in enumerate(model.labels)
-    ]
-    return spark.createDataFrame(rows, "feature string, value string, code int")
+@dataclass(frozen=True)
+class TargetMeanCodes:
+    """Wide categorical codes replaced by the mean label of their training rows.
+
+    A regression tree splits a category set best by ordering the categories
+    by their mean label; encoding each wide category by that mean lets the
+    learner make such ordered splits with its usual bins, so the bin count
+    of every other feature does not grow with the number of categories.
+    Categories never seen in training get the overall training mean.
+    """
+
+    means: tuple[tuple[str, DataFrame], ...]
+    fallback: float
+
+    @staticmethod
+    def fit(train: DataFrame, columns: Sequence[str], label: str) -> "TargetMeanCodes":
+        overall = train.agg(F.avg(label)).first()[0]
+        means = tuple(
+            (c, train.groupBy(c + INDEX_SUFFIX).agg(F.avg(label).alias("_mean"))) for c in columns
+        )
+        return TargetMeanCodes(means, float(overall) if overall is not None else 0.0)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        for c, table in self.means:
+            name = c + INDEX_SUFFIX
+            joined = df.join(table, name, "left")
+            value = F.coalesce(F.col("_mean"), F.lit(self.fallback)).alias(name)
+            df = joined.select(*[F.col(x) for x in df.columns if x != name], value)
+        return df
 
 
 @dataclass(frozen=True)
@@ -110,16 +186,23 @@ class BoostingParams:
     residual. Spark fits each later tree to the loss gradient, which for
     squared error is twice the residual, so the step passed to Spark is
     half the learning rate.
+
+    ``max_bins`` bounds the bins of every feature, and categories with more
+    values than fit in it are target-mean coded (``TargetMeanCodes``), so the
+    bin count never grows with the data. Node ids are not cached (at depth
+    six a row walks at most six nodes per level), and the running
+    predictions are checkpointed every ``checkpoint_interval`` trees to the
+    shared checkpoint folder, which bounds their lineage.
     """
 
     n_trees: int = 1000
     learning_rate: float = 0.05
     max_depth: int = 6
-    min_bins: int = 64
+    max_bins: int = 64
     seed: int = 42
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 100
 
-    def regressor(self, features: str, label: str, n_categories: int) -> GBTRegressor:
+    def regressor(self, features: str, label: str) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=features,
             labelCol=label,
@@ -127,12 +210,12 @@ class BoostingParams:
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2.0,
             maxDepth=self.max_depth,
-            maxBins=max(self.min_bins, n_categories + 1),
+            maxBins=self.max_bins,
             lossType="squared",
             subsamplingRate=1.0,
             seed=self.seed,
             checkpointInterval=self.checkpoint_interval,
-            cacheNodeIds=True,
+            cacheNodeIds=False,
         )
 
 
@@ -141,34 +224,69 @@ def model_columns(numeric: Sequence[str], categorical: Sequence[str]) -> list[st
     return list(numeric) + [c + INDEX_SUFFIX for c in categorical]
 
 
+def wide_categoricals(codes: DataFrame, categorical: Sequence[str], params: "BoostingParams") -> list[str]:
+    """Categorical columns with more values than a categorical split can hold in ``params.max_bins``."""
+    arity = category_arity(codes)
+    return [c for c in categorical if arity.get(c, 0) > params.max_bins - 1]
+
+
+def train_partitions(n_rows: int, parallelism: int) -> int:
+    """Partitions for a training set: all cores for mid-size sets, bounded task size for large ones."""
+    return max(1, min(-(-n_rows // 10_000), parallelism), -(-n_rows // 500_000))
+
+
+@dataclass(frozen=True)
+class FittedRegressor:
+    """A fitted ensemble together with the target-mean codes of its wide categories."""
+
+    pipeline: PipelineModel
+    wide: TargetMeanCodes
+
+    @property
+    def ensemble(self):
+        return self.pipeline.stages[-1]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.wide.transform(df))
+
+
 def fit_regressor(
     train: DataFrame,
     numeric: Sequence[str],
     categorical: Sequence[str],
     label: str,
     params: BoostingParams,
-    n_categories: int,
-) -> PipelineModel:
-    """Assemble features (codes marked categorical by their metadata) and fit the ensemble."""
+    wide: Sequence[str] = (),
+    partitions: int = 1,
+) -> FittedRegressor:
+    """Assemble features (narrow codes marked categorical by their metadata) and fit the ensemble.
+
+    ``wide`` names categorical columns coded by their training-label mean.
+    The training rows are spread over ``partitions`` partitions once; every
+    tree then scans that layout.
+    """
+    codes = TargetMeanCodes.fit(train, wide, label)
+    encoded = codes.transform(train).repartition(partitions)
     assembler = VectorAssembler(
         inputCols=model_columns(numeric, categorical), outputCol="features", handleInvalid="keep"
     )
-    return Pipeline(stages=[assembler, params.regressor("features", label, n_categories)]).fit(train)
+    pipeline = Pipeline(stages=[assembler, params.regressor("features", label)]).fit(encoded)
+    return FittedRegressor(pipeline, codes)
 
 
-def feature_importance_rows(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
+def feature_importance_rows(model: FittedRegressor, names: Sequence[str]) -> list[tuple[str, float]]:
     """(feature, normalised gain importance) for every feature, 0 for unused ones."""
-    importances = model.stages[-1].featureImportances.toArray()
+    importances = model.ensemble.featureImportances.toArray()
     return [(name, float(importances[i]) if i < len(importances) else 0.0) for i, name in enumerate(names)]
 
 
-def split_counts(spark: SparkSession, model: PipelineModel, names: Sequence[str], path: str) -> DataFrame:
+def split_counts(spark: SparkSession, model: FittedRegressor, names: Sequence[str], path: str) -> DataFrame:
     """Number of internal nodes splitting on each feature, over all trees.
 
     The ensemble is saved to ``path`` and its node table read back with
     Spark: internal nodes are those with a left child.
     """
-    model.stages[-1].write().save(path)
+    model.ensemble.write().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data"))
     counts = (
         nodes.where(F.col("nodeData.leftChild") >= 0)

@@ -23,20 +23,21 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.modeling import (
     BoostingParams,
-    category_table,
-    encode,
+    FittedRegressor,
+    attach_codes,
+    category_codes,
     feature_importance_rows,
-    fit_indexers,
     fit_regressor,
     holdout_split,
     rmse,
     split_counts,
+    train_partitions,
+    wide_categoricals,
     zero_fill,
 )
 from formcast.session import output_dir
@@ -64,8 +65,6 @@ POOLED_FEATURES = POOLED_NUMERIC + POOLED_CATEGORICALS
 RAW_LABEL = "points_raw"
 EXPECTED = "expected_points"
 
-# Rows per partition of a training set; small segments train in one task.
-ROWS_PER_TRAIN_PARTITION = 500_000
 
 
 def eligible_rows(features: DataFrame) -> DataFrame:
@@ -92,8 +91,10 @@ def baseline_error() -> F.Column:
     return F.col(RAW_LABEL) - F.col(EXPECTED)
 
 
-def _train_partitions(n_rows: int) -> int:
-    return max(1, -(-n_rows // ROWS_PER_TRAIN_PARTITION))
+def write_categories(spark: SparkSession, rows: DataFrame, columns, path: str) -> DataFrame:
+    """Write the category codes of ``columns`` over ``rows`` to ``path`` and read them back."""
+    category_codes(rows, columns).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -142,12 +143,16 @@ class SegmentEvaluation:
         """Fit, score and write the tables under ``base`` (a new folder by default)."""
         spark = self.spark
         base = base or output_dir(spark, "segment_evaluation")
-        prepared = self.prepared()
-        indexers = fit_indexers(prepared, SEGMENT_CATEGORICALS)
+        codes = write_categories(
+            spark, model_input(self.features), SEGMENT_CATEGORICALS, os.path.join(base, "categories")
+        )
+        wide = wide_categoricals(codes, SEGMENT_CATEGORICALS, self.params)
         input_path = os.path.join(base, "input")
-        encode(prepared, indexers).write.parquet(input_path)
+        attach_codes(self.prepared(), codes, SEGMENT_CATEGORICALS, self.params.max_bins - 1).write.parquet(
+            input_path
+        )
         table = spark.read.parquet(input_path)
-        n_categories = max(len(m.labels) for m in indexers) + 1
+        parallelism = spark.sparkContext.defaultParallelism
 
         segments = (
             table.groupBy(*SEGMENT_KEYS)
@@ -156,14 +161,17 @@ class SegmentEvaluation:
             .collect()
         )
 
-        def fit(seg) -> tuple[tuple, PipelineModel | None]:
+        def fit(seg) -> tuple[tuple, FittedRegressor | None]:
             key = (seg["season"], seg["position"])
             n_train = seg["n"] - seg["n_test"]
             if n_train == 0:
                 return key, None
             in_segment = (F.col("season") == key[0]) & (F.col("position") == key[1])
-            train = table.where(in_segment & ~F.col("holdout")).coalesce(_train_partitions(n_train))
-            model = fit_regressor(train, SEGMENT_NUMERIC, SEGMENT_CATEGORICALS, LABEL, self.params, n_categories)
+            train = table.where(in_segment & ~F.col("holdout"))
+            model = fit_regressor(
+                train, SEGMENT_NUMERIC, SEGMENT_CATEGORICALS, LABEL, self.params, wide,
+                train_partitions(n_train, parallelism),
+            )
             return key, model
 
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(segments)))) as pool:
@@ -200,7 +208,6 @@ class SegmentEvaluation:
         spark.createDataFrame(importance_rows, "segment string, feature string, importance double").write.parquet(
             importances_path
         )
-        category_table(spark, indexers).write.parquet(os.path.join(base, "categories"))
         return SegmentResult(base)
 
 
@@ -245,17 +252,19 @@ class PooledEvaluation:
         spark = self.spark
         base = base or output_dir(spark, "pooled_evaluation")
         result = PooledResult(base)
-        prepared = holdout_split(
-            model_input(self.features, POOLED_NUMERIC, POOLED_CATEGORICALS), (), ROW_KEY, self.fraction, self.seed
-        )
-        indexers = fit_indexers(prepared, POOLED_CATEGORICALS)
+        rows = model_input(self.features, POOLED_NUMERIC, POOLED_CATEGORICALS)
+        codes = write_categories(spark, rows, POOLED_CATEGORICALS, os.path.join(base, "categories"))
+        wide = wide_categoricals(codes, POOLED_CATEGORICALS, self.params)
+        prepared = holdout_split(rows, (), ROW_KEY, self.fraction, self.seed)
         input_path = result.input_path
-        encode(prepared, indexers).write.parquet(input_path)
+        attach_codes(prepared, codes, POOLED_CATEGORICALS, self.params.max_bins - 1).write.parquet(input_path)
         table = spark.read.parquet(input_path)
-        n_categories = max(len(m.labels) for m in indexers) + 1
         n_train = table.where(~F.col("holdout")).count()
-        train = table.where(~F.col("holdout")).coalesce(_train_partitions(n_train))
-        model = fit_regressor(train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, self.params, n_categories)
+        train = table.where(~F.col("holdout"))
+        model = fit_regressor(
+            train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, self.params, wide,
+            train_partitions(n_train, spark.sparkContext.defaultParallelism),
+        )
         predictions_path = result.predictions_path
         model.transform(table.where(F.col("holdout"))).select(
             "player_id", "season", "week", "position", F.col("prediction").cast("double"),

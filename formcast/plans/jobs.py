@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.operators.modeling import category_table, fit_indexers, rmse
+from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
 from formcast.plans import audits, error_analysis, evaluation, relevance
 from formcast.plans.features import FeatureJob
@@ -372,7 +372,7 @@ def eligible_position_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category sets of the four categorical model inputs, from all eligible rows."""
     inp = evaluation.model_input(_features(spark, data_dir))
-    return category_table(spark, fit_indexers(inp, SEGMENT_CATEGORICALS))
+    return category_codes(inp, SEGMENT_CATEGORICALS)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.operators.modeling import BoostingParams, feature_importance_rows, fit_indexers, encode, fit_regressor
+from formcast.operators.modeling import (
+    BoostingParams,
+    attach_codes,
+    category_codes,
+    dense_codes,
+    feature_importance_rows,
+    fit_regressor,
+    wide_categoricals,
+)
 from formcast.plans import error_analysis, evaluation
 from formcast.plans.features import FeatureJob
 
@@ -80,7 +88,42 @@ def test_planted_feature_ranks_first(spark):
     pdf["cat"] = rng.choice(["a", "b", "c"], n)
     pdf["y"] = 4 * pdf["x3"] + rng.normal(size=n) * 0.1
     df = spark.createDataFrame(pdf)
-    indexers = fit_indexers(df, ["cat"])
-    model = fit_regressor(encode(df, indexers), [f"x{i}" for i in range(5)], ["cat"], "y", SMALL, 4)
+    encoded = attach_codes(df, category_codes(df, ["cat"]), ["cat"], SMALL.max_bins - 1)
+    model = fit_regressor(encoded, [f"x{i}" for i in range(5)], ["cat"], "y", SMALL)
     ranked = sorted(feature_importance_rows(model, [f"x{i}" for i in range(5)] + ["cat"]), key=lambda t: -t[1])
     assert ranked[0][0] == "x3"
+
+
+def test_category_codes_are_dense_per_feature(spark):
+    rows = [(f"v{i % 37}", i % 5, None if i % 11 == 0 else f"w{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "a string, b int, c string")
+    codes = category_codes(df, ["a", "b", "c"]).toPandas()
+    expected = {"a": {f"v{i}" for i in range(37)}, "b": {str(i) for i in range(5)}, "c": {"w0", "w1", "w2", None}}
+    for feature, values in expected.items():
+        part = codes[codes.feature == feature]
+        assert set(part.value.where(part.value.notna(), None)) == values
+        assert sorted(part.code) == list(range(len(values)))
+    few_buckets = dense_codes(
+        spark.createDataFrame([("f", f"x{i}") for i in range(500)], "feature string, value string"), "feature", "value", 7
+    ).toPandas()
+    assert sorted(few_buckets.code) == list(range(500))
+
+
+def test_wide_category_is_target_mean_coded(spark):
+    rng = np.random.default_rng(1)
+    n = 800
+    pdf = pd.DataFrame({"x0": rng.normal(size=n), "club": rng.choice([f"c{i:02d}" for i in range(40)], n)})
+    effect = {f"c{i:02d}": float(i % 7) for i in range(40)}
+    pdf["y"] = pdf.club.map(effect) + rng.normal(size=n) * 0.1
+    df = spark.createDataFrame(pdf)
+    params = BoostingParams(n_trees=10, learning_rate=0.5, max_depth=4, max_bins=16)
+    codes = category_codes(df, ["club"])
+    assert wide_categoricals(codes, ["club"], params) == ["club"]
+    encoded = attach_codes(df, codes, ["club"], params.max_bins - 1)
+    assert "ml_attr" not in encoded.schema["club_code"].metadata
+    model = fit_regressor(encoded, ["x0"], ["club"], "y", params, ["club"], 2)
+    scored = model.transform(encoded).select(F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2))).first()[0]
+    assert scored < 0.5
+    narrow = attach_codes(df, codes, ["club"], 63)
+    assert narrow.schema["club_code"].metadata["ml_attr"]["type"] == "nominal"
+    assert narrow.schema["club_code"].metadata["ml_attr"]["num_vals"] == 41
