@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
-from formcast.plans import audits, error_analysis, evaluation, relevance
+from formcast.plans import audits, error_analysis, evaluation, feed_audits, relevance
 from formcast.plans.features import FeatureJob
 from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
@@ -86,6 +86,19 @@ def scan_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds.from_dir(spark, data_dir).players
 
 
+# Feed audits -----------------------------------------------------------------
+
+
+def team_game_stats_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club-games whose club totals come in two or more versions, every version with their count."""
+    return feed_audits.conflicting_club_totals(_job(spark, data_dir).team_games)
+
+
+def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last modified injury report per player, club and week, with the number of reports."""
+    return feed_audits.latest_injury_reports(Feeds.from_dir(spark, data_dir).injuries)
+
+
 # Club level ----------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from formcast.plans import evaluation_sql, features_sql, jobs
+from formcast.plans import evaluation_sql, feed_audits_sql, features_sql, jobs
 from tests.compare import assert_same_rows, duck
 
 QUERIES = [
@@ -88,3 +88,10 @@ def test_model_input_matches_reference_sql(spark, folder, name):
     con = duck(folder)
     sql = getattr(evaluation_sql, f"{name.upper()}_SQL")
     assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize("name", ["team_game_stats_conflicts", "latest_injury_reports"])
+def test_feed_audits_match_reference_sql(spark, folder, name):
+    con = duck(folder)
+    sql = getattr(feed_audits_sql, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
