@@ -138,9 +138,15 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])),
     ).withColumn("bucket", F.shiftright("z", Z_BUCKET_BITS))
 
-    # Step 2: value sizes from a grouped count, never a window over a whole value.
-    sizes = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    kept = long.join(sizes, ["feature", "value"])
+    # Step 2: value sizes from per-bucket counts, never a window over a whole
+    # value's rows. Joining on (feature, value, bucket) keeps the rows
+    # partitioned as the neighbour window below needs them, and a very
+    # common value stays spread over its buckets.
+    bucket_sizes = long.groupBy("feature", "value", "bucket").agg(F.count(F.lit(1)).alias("bn"))
+    sizes = bucket_sizes.select(
+        "feature", "value", "bucket", F.sum("bn").over(Window.partitionBy("feature", "value")).alias("n")
+    ).where(F.col("n") >= 2)
+    kept = long.join(sizes, ["feature", "value", "bucket"])
 
     # Step 3: neighbours within the row's bucket, plus the edges of the
     # three nearest non-empty buckets on either side of the same value.
@@ -174,13 +180,19 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
     # Step 4: events are points (kind 1), upper ends (kind 0, ordered before
     # equal points: the running count is points strictly below) and lower ends
     # (kind 2, after equal points: points at or below).
+    # The upper end also carries the point's n and k, so the scores need no
+    # join back to the points.
+    no_id = F.lit(None).cast("long")
     events = points.select(
         "feature",
         F.inline(
             F.array(
-                F.struct(F.col("z").alias("pos"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("rid")),
-                F.struct((F.col("z") + F.col("r")).alias("pos"), F.lit(0).alias("kind"), F.col("rid")),
-                F.struct((F.col("z") - F.col("r")).alias("pos"), F.lit(2).alias("kind"), F.col("rid")),
+                F.struct(F.col("z").alias("pos"), F.lit(1).alias("kind"), no_id.alias("rid"),
+                         no_id.alias("n"), no_id.alias("k")),
+                F.struct((F.col("z") + F.col("r")).alias("pos"), F.lit(0).alias("kind"), F.col("rid"),
+                         F.col("n").cast("long").alias("n"), F.col("k").cast("long").alias("k")),
+                F.struct((F.col("z") - F.col("r")).alias("pos"), F.lit(2).alias("kind"), F.col("rid"),
+                         no_id.alias("n"), no_id.alias("k")),
             )
         ),
     ).withColumn("bucket", F.shiftright("pos", Z_BUCKET_BITS))
@@ -200,14 +212,16 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
         events.select("*", running.alias("run"))
         .where(F.col("kind") != 1)
         .join(offsets, ["feature", "bucket"])
-        .select("feature", "rid", "kind", (F.col("offset") + F.col("run")).alias("count"))
+        .select("feature", "rid", "kind", "n", "k", (F.col("offset") + F.col("run")).alias("count"))
     )
     m = ends.groupBy("feature", "rid").agg(
-        (F.sum(F.when(F.col("kind") == 0, F.col("count"))) - F.sum(F.when(F.col("kind") == 2, F.col("count")))).alias("m")
+        (F.sum(F.when(F.col("kind") == 0, F.col("count"))) - F.sum(F.when(F.col("kind") == 2, F.col("count")))).alias("m"),
+        F.max("n").alias("n"),
+        F.max("k").alias("k"),
     )
 
     # Step 5.
-    scored = points.join(m, ["feature", "rid"]).groupBy("feature").agg(
+    scored = m.groupBy("feature").agg(
         F.count(F.lit(1)).alias("N"),
         F.avg(digamma(F.col("k").cast("double"))).alias("psi_k"),
         F.avg(digamma(F.col("n").cast("double"))).alias("psi_n"),
