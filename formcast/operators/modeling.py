@@ -190,9 +190,11 @@ class BoostingParams:
     ``max_bins`` bounds the bins of every feature, and categories with more
     values than fit in it are target-mean coded (``TargetMeanCodes``), so the
     bin count never grows with the data. Node ids are not cached (at depth
-    six a row walks at most six nodes per level), and the running
-    predictions are checkpointed every ``checkpoint_interval`` trees to the
-    shared checkpoint folder, which bounds their lineage.
+    six a row walks at most six nodes per level). The running predictions
+    are checkpointed every ``checkpoint_interval`` trees to the shared
+    checkpoint folder: each tree extends their lineage, and every stage
+    ships that lineage to its tasks, so long intervals cost more in task
+    serialisation than the checkpoints they save.
     """
 
     n_trees: int = 1000
@@ -200,7 +202,7 @@ class BoostingParams:
     max_depth: int = 6
     max_bins: int = 64
     seed: int = 42
-    checkpoint_interval: int = 100
+    checkpoint_interval: int = 25
 
     def regressor(self, features: str, label: str) -> GBTRegressor:
         return GBTRegressor(
