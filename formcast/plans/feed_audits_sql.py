@@ -35,3 +35,10 @@ SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 UNION ALL
 SELECT *, COUNT(*) AS n_reports FROM inj WHERE gsis_id IS NULL GROUP BY ALL
 """
+
+MULTI_SLOT_DEPTH_LISTINGS_SQL = FEATURE_CTES + """
+SELECT season, week, gsis_id, COUNT(*) AS n_slots, list_sort(list(depth_team)) AS slots
+FROM odc WHERE gsis_id IS NOT NULL
+GROUP BY season, week, gsis_id
+HAVING COUNT(*) > 1
+"""

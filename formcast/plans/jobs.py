@@ -94,6 +94,11 @@ def team_game_stats_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.conflicting_club_totals(_job(spark, data_dir).team_games)
 
 
+def multi_slot_depth_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-weeks listed at two or more offensive depth slots, with the slots."""
+    return feed_audits.multi_slot_depth_listings(_job(spark, data_dir).offensive_depth_chart)
+
+
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last modified injury report per player, club and week, with the number of reports."""
     return feed_audits.latest_injury_reports(Feeds.from_dir(spark, data_dir).injuries)

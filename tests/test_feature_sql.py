@@ -90,7 +90,7 @@ def test_model_input_matches_reference_sql(spark, folder, name):
     assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
 
 
-@pytest.mark.parametrize("name", ["team_game_stats_conflicts", "latest_injury_reports"])
+@pytest.mark.parametrize("name", ["team_game_stats_conflicts", "latest_injury_reports", "multi_slot_depth_listings"])
 def test_feed_audits_match_reference_sql(spark, folder, name):
     con = duck(folder)
     sql = getattr(feed_audits_sql, f"{name.upper()}_SQL")
