@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from formcast.operators.modeling import (
     BoostingParams,
+    TargetMeanCodes,
     attach_codes,
     category_codes,
     dense_codes,
     feature_importance_rows,
     fit_regressor,
+    train_partitions,
     wide_categoricals,
 )
 from formcast.plans import error_analysis, evaluation
@@ -127,3 +129,18 @@ def test_wide_category_is_target_mean_coded(spark):
     narrow = attach_codes(df, codes, ["club"], 63)
     assert narrow.schema["club_code"].metadata["ml_attr"]["type"] == "nominal"
     assert narrow.schema["club_code"].metadata["ml_attr"]["num_vals"] == 41
+
+
+def test_train_partitions_use_cores_then_bound_task_size():
+    assert train_partitions(900, 8) == 1
+    assert train_partitions(66_652, 8) == 7
+    assert train_partitions(400_000, 8) == 8
+    assert train_partitions(40_000_000, 8) == 80
+
+
+def test_unseen_wide_category_gets_the_training_mean(spark):
+    train = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 10.0)], "club_code int, y double")
+    codes = TargetMeanCodes.fit(train, ["club"], "y")
+    assert codes.fallback == pytest.approx(14.0 / 3)
+    scored = codes.transform(spark.createDataFrame([(0,), (1,), (7,)], "club_code int")).collect()
+    assert sorted(r.club_code for r in scored) == pytest.approx(sorted([2.0, 10.0, 14.0 / 3]))
