@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from formcast.operators.stats import count_below
 from formcast.plans.evaluation import POOLED_NUMERIC, eligible_rows
 from formcast.sources.schemas import LABEL
 
@@ -44,10 +45,12 @@ from formcast.sources.schemas import LABEL
 # labels within +/-130,000 points fit a signed 64-bit z.
 TIE_BITS = 36
 
-# A z-bucket spans 2^Z_BUCKET_BITS z-units: each label value (in thousandths)
-# is split into 2^(TIE_BITS - Z_BUCKET_BITS) = 64 buckets, so one very common
-# label value is still spread over many tasks.
-Z_BUCKET_BITS = 30
+# z-buckets hold about ROWS_PER_Z_BUCKET rows each: their bounds are
+# quantiles of z, so a very common label value (whose rows differ in the
+# hash part of z) is still spread over many buckets. The bucket count is
+# one less than a power of two, at most MAX_Z_BUCKETS.
+ROWS_PER_Z_BUCKET = 50_000
+MAX_Z_BUCKETS = (1 << 16) - 1
 
 
 def relevance_rows(features: DataFrame, numeric: Sequence[str] = POOLED_NUMERIC) -> DataFrame:
@@ -123,6 +126,27 @@ def digamma(x: Column) -> Column:
     return series - sum((1.0 / (x + float(i)) for i in range(6)), F.lit(0.0))
 
 
+def z_bucketing(rows: DataFrame):
+    """A monotone map from z to a bucket number, with buckets of about equal row counts.
+
+    Bounds are approximate quantiles of ``rows.z`` (one small array, sized
+    by the row count), padded to a power of two less one and searched in
+    log steps. Any monotone bucketing gives the same scores; equal-sized
+    buckets keep the per-bucket windows neither tiny nor skewed.
+    """
+    n = rows.count()
+    size = 1
+    while size < min(MAX_Z_BUCKETS, -(-n // ROWS_PER_Z_BUCKET)):
+        size = size * 2 + 1
+    bounds = []
+    if size > 1 and n:
+        grid = [i / (size + 1) for i in range(1, size + 1)]
+        bounds = rows.agg(F.percentile_approx("z", grid, max(10_000, 10 * size))).first()[0] or []
+    padded = sorted(int(b) for b in bounds) + [(1 << 63) - 1] * (size - len(bounds))
+    literal = F.array(*[F.lit(b).cast("long") for b in padded])
+    return lambda v: count_below(literal, v, size).cast("long")
+
+
 def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> DataFrame:
     """One row per feature: ``feature`` and ``mutual_information`` with the label."""
     columns = list(columns)
@@ -132,11 +156,13 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
     z = F.round(F.col("label") * 1000).cast("long") * F.lit(1 << TIE_BITS) + F.col("rid").bitwiseAND(
         F.lit((1 << TIE_BITS) - 1)
     )
-    long = ided.select(
+    with_z = ided.select("*", z.alias("z"))
+    z_bucket = z_bucketing(with_z)
+    long = with_z.select(
         "rid",
-        z.alias("z"),
+        "z",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])),
-    ).withColumn("bucket", F.shiftright("z", Z_BUCKET_BITS))
+    ).withColumn("bucket", z_bucket(F.col("z")))
 
     # Step 2: value sizes from per-bucket counts, never a window over a whole
     # value's rows. Joining on (feature, value, bucket) keeps the rows
@@ -195,7 +221,7 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
                          no_id.alias("n"), no_id.alias("k")),
             )
         ),
-    ).withColumn("bucket", F.shiftright("pos", Z_BUCKET_BITS))
+    ).withColumn("bucket", z_bucket(F.col("pos")))
     per_bucket = events.groupBy("feature", "bucket").agg(F.count_if(F.col("kind") == 1).alias("bn"))
     offsets = per_bucket.select(
         "feature",

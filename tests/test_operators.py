@@ -19,6 +19,7 @@ from formcast.operators.profile import duplicate_rows, null_profile, value_count
 from formcast.operators.stats import exact_quantiles
 from formcast.plans.error_analysis import error_quartiles, error_tail_report, position_share_table
 from formcast.plans.features import out_players, team_injury_counts
+from formcast.plans import relevance
 from formcast.plans.relevance import correlation_matrix, digamma, mutual_information
 from formcast.sources import csv_io
 
@@ -163,7 +164,9 @@ def _psi(v: float) -> float:
     return r + math.log(v) - 0.5 / v - 1 / (12 * v * v) + 1 / (120 * v**4) - 1 / (252 * v**6)
 
 
-def test_mutual_information_matches_brute_force(spark):
+@pytest.mark.parametrize("rows_per_bucket", [50_000, 16])
+def test_mutual_information_matches_brute_force(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(relevance, "ROWS_PER_Z_BUCKET", rows_per_bucket)
     rng = np.random.default_rng(5)
     n = 400
     x1 = rng.integers(0, 4, n).astype(float)
