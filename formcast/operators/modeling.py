@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from formcast.session import checkpoint_dir
+
 INDEX_SUFFIX = "_code"
 
 
@@ -156,6 +158,9 @@ class TargetMeanCodes:
     learner make such ordered splits with its usual bins, so the bin count
     of every other feature does not grow with the number of categories.
     Categories never seen in training get the overall training mean.
+    The per-category means (one row per category, a count that grows with
+    the data) are checkpointed to the shared folder once, so scoring the
+    holdout reads them instead of re-aggregating the training rows.
     """
 
     means: tuple[tuple[str, DataFrame], ...]
@@ -164,8 +169,10 @@ class TargetMeanCodes:
     @staticmethod
     def fit(train: DataFrame, columns: Sequence[str], label: str) -> "TargetMeanCodes":
         overall = train.agg(F.avg(label)).first()[0]
+        if columns:
+            checkpoint_dir(train.sparkSession)
         means = tuple(
-            (c, train.groupBy(c + INDEX_SUFFIX).agg(F.avg(label).alias("_mean"))) for c in columns
+            (c, train.groupBy(c + INDEX_SUFFIX).agg(F.avg(label).alias("_mean")).checkpoint()) for c in columns
         )
         return TargetMeanCodes(means, float(overall) if overall is not None else 0.0)
 
