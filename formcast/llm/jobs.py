@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import decontamination, language_id, packing
+from formcast.llm import ann, decontamination, language_id, packing, personal_data, quality, simhash, warc
 from formcast.llm.tables import read_table
 
 
@@ -41,3 +41,54 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document cut into pieces of at most 1024 tokens, each with its place in a training sequence."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(packing.cut_pieces(docs, os.environ["TOKENIZER_DIR"]))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing all pages to WARC files and reading those."""
+    records = warc.archived(read_table(spark, data_dir, "pages"))
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, "([0-9-]+)>$", 1).cast("long")
+
+    return records.filter("problem is null").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return ann.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20, stretch=1.1)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many items of personal data the patterns find and where all found items lie."""
+    docs = read_table(spark, data_dir, "documents")
+    field = personal_data.fit(docs)
+    found = docs.select("doc_id", personal_data.found_spans(docs, field).alias("found"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(number(kind) for kind in personal_data.KINDS),
+        F.sha2(listed("found.base").cast("binary"), 256).alias("base_sha256"),
+        listed("found.spans").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from weak labels only, and whether it is worth keeping."""
+    docs = read_table(spark, data_dir, "documents")
+    scorer, _ = quality.fit(docs)
+    found = docs.select("doc_id", quality.quality_score(docs, scorer).alias("found"))
+    return found.select("doc_id", "found.*").withColumn("keep", (F.col("score") >= 0.5) & ~F.col("abusive"))
