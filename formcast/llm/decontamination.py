@@ -21,7 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
@@ -87,15 +87,14 @@ def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def benchmark_hits(
-    docs: DataFrame,
     benchmark: DataFrame,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW,
     max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
-) -> DataFrame:
-    """``docs`` with a struct column ``found``: ``n_words``, hit passages ``hits`` and item ids ``items``.
+) -> Column:
+    """A struct column for the texts ``text``: ``n_words``, hit passages ``hits`` and item ids ``items``.
 
     Documents are read once and their rows are not shuffled. An automaton holds at
     most about ``max_automaton_bytes`` of benchmark text; a larger benchmark
@@ -107,10 +106,9 @@ def benchmark_hits(
     columns = []
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted((r["item"], r["text"]) for r in part.collect())))
+        shared = benchmark.sparkSession.sparkContext.broadcast(tuple(sorted((r["item"], r["text"]) for r in part.collect())))
         columns.append(_scanner(shared, window)(F.col(text)))
-    found = docs.select("*", F.array(*columns).alias("found")) if passes > 1 else docs.select("*", columns[0].alias("found"))
-    return found.withColumn("found", F.pandas_udf(join_passes, HITS)(F.col("found"))) if passes > 1 else found
+    return F.pandas_udf(join_passes, HITS)(F.array(*columns)) if passes > 1 else columns[0]
 
 
 def _scanner(shared, window: int):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import ann, decontamination, language_id, packing, personal_data, quality, simhash, warc
+from formcast.llm import ann, decontamination, language_id, line_dedup, packing, personal_data, quality, simhash, warc
 from formcast.llm.tables import read_table
 
 
@@ -23,8 +23,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and which items they belong to."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decontamination.benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
+    hits = decontamination.benchmark_hits(read_table(spark, data_dir, "benchmark"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", hits.alias("found"))
     n_hit = F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
     return found.select(
         "doc_id",
@@ -92,3 +92,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer, _ = quality.fit(docs)
     found = docs.select("doc_id", quality.quality_score(docs, scorer).alias("found"))
     return found.select("doc_id", "found.*").withColumn("keep", (F.col("score") >= 0.5) & ~F.col("abusive"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))

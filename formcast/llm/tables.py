@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.session import output_dir
 
@@ -22,3 +23,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sized(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A stored, narrow table, marked for broadcast only if it has few rows; else joins shuffle it."""
+    return F.broadcast(table) if table.count() <= most_rows else table
