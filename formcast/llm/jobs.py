@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import ann, decontamination, language_id, line_dedup, packing, personal_data, quality, simhash, warc
+from formcast.llm import ann, decontamination, language_id, language_model, line_dedup, packing, personal_data, quality, simhash, warc
 from formcast.llm.tables import read_table
 
 
@@ -97,3 +97,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model of nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    found = language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,6 +15,7 @@ every line goes becomes empty. A line shorter than a shingle is one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from formcast.llm.components import connected_components
 from formcast.llm.tables import sized, stored
 
-SHINGLE = 8  # characters
+SHINGLE = 8  # characters, as UTF-8: a shingle is one 64-bit number
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4  # finds 99.8 % of pairs at similarity 0.8
-CHUNK = 400_000  # characters signed at once
+CHUNK = 100_000  # characters signed at once, so that their shingles stay in the cache
 
 
 def normal(line: str) -> str:
@@ -41,39 +42,47 @@ def line_key(line: str) -> int:
     return xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+def windows(data: bytes) -> np.ndarray:
+    """The shingle that starts at each position of ``data`` but its last seven."""
+    return np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
+
+
+@lru_cache(maxsize=4096)
+def shingles(line: str) -> np.ndarray:
+    """The distinct shingles of a normal line."""
+    return np.unique(windows(line.encode("utf-8", "surrogatepass").ljust(SHINGLE, b"\0")))
 
 
 def similarity(a: str, b: str) -> float:
     """Jaccard similarity of two normal lines' shingles."""
-    x, y = shingles(a), shingles(b)
-    common = len(x & y)
-    return common / (len(x) + len(y) - common)
+    both = np.concatenate([shingles(a), shingles(b)])
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common / (len(both) - common)
 
 
 def band_hashes(lines: list[str]) -> np.ndarray:
     """A row of ``BANDS`` hashes for each normal line."""
-    padded = [line + "\0" * SHINGLE for line in lines]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    padded = [line.encode("utf-8", "surrogatepass") + bytes(SHINGLE) for line in lines]
+    data = b"".join(padded)
     starts = np.cumsum([0] + [len(p) for p in padded[:-1]])
-    n = len(codes) - SHINGLE + 1
-    window = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
-        window = window * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + n]
-    whole = (codes[:n] != 0) & (codes[SHINGLE - 1 :] != 0)
+    filled = np.frombuffer(data, np.uint8) != 0
+    whole = filled[: len(data) - SHINGLE + 1] & filled[SHINGLE - 1 :]
     whole[starts] = True
-    window ^= window >> np.uint64(29)
-    mixed = ((window * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)).astype(np.uint32)[whole]
+    mixed = windows(data)[whole]
+    mixed ^= mixed >> np.uint64(29)
+    mixed = ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)).astype(np.uint32)
     starts = (np.cumsum(whole) - 1)[starts]
     random = np.random.default_rng(7)
     factors = random.integers(0, 1 << 31, (BANDS, BAND_ROWS), np.uint32) * np.uint32(2) + np.uint32(1)
     offsets = random.integers(0, 1 << 32, (BANDS, BAND_ROWS), np.uint32)
-    found = np.empty((len(lines), BANDS), np.uint64)
+    found, hashed = np.empty((len(lines), BANDS), np.uint64), np.empty_like(mixed)
     for band in range(BANDS):
         total = np.full(len(lines), band + 1, np.uint64)
         for factor, offset in zip(factors[band], offsets[band]):
-            least = np.minimum.reduceat(mixed * factor + offset, starts)
+            np.multiply(mixed, factor, out=hashed)
+            hashed += offset
+            least = np.minimum.reduceat(hashed, starts)
             total = (total ^ least) * np.uint64(0x9E3779B97F4A7C15)
             total ^= total >> np.uint64(32)
         found[:, band] = total
@@ -147,7 +156,7 @@ def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     places = lines.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("p"))
     texts = stored(candidate_texts(docs, places.select("p.*")).distinct(), "line-texts")
 
-    first = shared.filter("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()
+    first = stored(shared.filter("key != head").selectExpr("key a", "head b").distinct(), "line-pairs")
     links = stored(similar_pairs(first, texts), "line-links")
     groups = shared.join(connected_components(links), F.col("key") == F.col("node"), "left")
     groups = groups.select("band", "key", F.coalesce("component", "key").alias("group"), "head")
@@ -157,6 +166,7 @@ def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     left = apart.filter("group != main").select("band", F.col("key").alias("a"), F.col("group").alias("_own"))
     right = apart.filter("key != head").select("band", F.col("key").alias("b"), F.col("group").alias("_other"), "main")
     rest = left.join(right, "band").filter("_own != _other and (_other = main or a < b)").select("a", "b").distinct()
+    rest = rest.join(first, ["a", "b"], "left_anti").join(first.toDF("b", "a"), ["a", "b"], "left_anti")
     return connected_components(links.union(similar_pairs(rest, texts)))
 
 
