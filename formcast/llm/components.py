@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Self-loops, repeated edges and either direction are allowed; rows with a
     NULL end are ignored.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).dropna().distinct()
+    links = edges.select("a", "b").dropna().select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = stored(links, "links"), None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
