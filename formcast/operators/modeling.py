@@ -8,9 +8,7 @@ values (segment keys, category counts, importances) reach the driver.
 
 from __future__ import annotations
 
-import math
 import os
-from decimal import Decimal
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -115,73 +113,65 @@ def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dense_codes(pairs, "feature", "value")
 
 
-def category_arity(codes: DataFrame) -> dict[str, int]:
-    """Number of values of each feature in a code table (one small row per feature)."""
-    return {r["feature"]: int(r["k"]) for r in codes.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()}
-
-
-def _nominal(column: Column, name: str, arity: int) -> Column:
-    """``column`` marked as a category with ``arity`` values, so tree learners split it as a set."""
-    return column.alias(name, metadata={"ml_attr": {"type": "nominal", "name": name, "num_vals": arity}})
-
-
-def attach_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str], max_arity: int) -> DataFrame:
-    """``df`` with ``<column>_code`` for each categorical column, looked up in ``codes``.
-
-    Columns with at most ``max_arity`` values carry nominal metadata and are
-    split by the tree learner as categories. Wider columns (club codes and
-    ranks grow with the number of clubs) keep a plain integer code here; the
-    learner sees them through ``TargetMeanCodes``, fitted on training rows.
-    Each lookup is a join on a table of one row per category value, which
-    adaptive execution broadcasts when it is small.
-    """
-    arity = category_arity(codes)
-    for c in columns:
-        lookup = codes.where(F.col("feature") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
-        name = c + INDEX_SUFFIX
-        joined = df.join(lookup, F.col(c).cast("string").eqNullSafe(F.col("_v")), "left")
-        code = F.col("_c")
-        if arity.get(c, 0) <= max_arity:
-            code = _nominal(code, name, arity.get(c, 0) + 1)
-        else:
-            code = code.alias(name)
-        df = joined.select(*[F.col(x) for x in df.columns if x != name], code).drop("_v", "_c")
-    return df
+def _category(column: str) -> Column:
+    """A categorical value as text; all missing values are one category."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 @dataclass(frozen=True)
-class TargetMeanCodes:
-    """Wide categorical codes replaced by the mean label of their training rows.
+class FoldMeanCodes:
+    """Categorical columns coded by the mean label of training rows, out of fold.
 
     A regression tree splits a category set best by ordering the categories
-    by their mean label; encoding each wide category by that mean lets the
-    learner make such ordered splits with its usual bins, so the bin count
-    of every other feature does not grow with the number of categories.
-    Categories never seen in training get the overall training mean.
-    The per-category means (one row per category, a count that grows with
-    the data) are checkpointed to the shared folder once, so scoring the
-    holdout reads them instead of re-aggregating the training rows.
+    by their mean label. A training row's own fold is left out of its mean, so
+    its label never reaches its own features. New rows get the mean over all
+    training rows; categories without rows to average get the overall mean
+    of the same folds. Every column is coded this way, whatever its number of values.
+
+    The sums (one row per category) are checkpointed to the shared folder, so
+    scoring reads them instead of aggregating the training rows again.
     """
 
-    means: tuple[tuple[str, DataFrame], ...]
-    fallback: float
+    sums: tuple[tuple[str, DataFrame], ...]
+    totals: tuple[float, ...]
+    counts: tuple[int, ...]
+    key: tuple[str, ...]
+
+    FOLDS = 5
 
     @staticmethod
-    def fit(train: DataFrame, columns: Sequence[str], label: str) -> "TargetMeanCodes":
-        overall = train.agg(F.avg(label)).first()[0]
-        if columns:
-            checkpoint_dir(train.sparkSession)
-        means = tuple(
-            (c, train.groupBy(c + INDEX_SUFFIX).agg(F.avg(label).alias("_mean")).checkpoint()) for c in columns
-        )
-        return TargetMeanCodes(means, float(overall) if overall is not None else 0.0)
+    def fold(key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(F.lit("fold"), *key), F.lit(FoldMeanCodes.FOLDS))
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        for c, table in self.means:
-            name = c + INDEX_SUFFIX
-            joined = df.join(table, name, "left")
-            value = F.coalesce(F.col("_mean"), F.lit(self.fallback)).alias(name)
-            df = joined.select(*[F.col(x) for x in df.columns if x != name], value)
+    @staticmethod
+    def fit(train: DataFrame, columns: Sequence[str], label: str, key: Sequence[str]) -> FoldMeanCodes:
+        checkpoint_dir(train.sparkSession)
+        fold, folds = FoldMeanCodes.fold(key), range(FoldMeanCodes.FOLDS)
+        total = F.array(*(F.coalesce(F.sum(F.when(fold == k, F.col(label))), F.lit(0.0)) for k in folds)).alias("_total")
+        count = F.array(*(F.count(F.when(fold == k, F.col(label))) for k in folds)).alias("_count")
+        overall = train.agg(total, count).first()
+        sums = tuple((c, train.groupBy(_category(c).alias("_value")).agg(total, count).checkpoint()) for c in columns)
+        return FoldMeanCodes(sums, tuple(overall["_total"]), tuple(overall["_count"]), tuple(key))
+
+    def transform(self, df: DataFrame, training: bool = False) -> DataFrame:
+        """``df`` with ``<column>_code`` for each column; ``training`` rows leave out their own fold."""
+        others = [[k for k in range(self.FOLDS) if not training or k != own] for own in range(self.FOLDS)]
+
+        def mean(total, count, folds: list[int]) -> Column:
+            n = sum((count(k) for k in folds), F.lit(0))
+            return F.when(n > 0, sum((total(k) for k in folds), F.lit(0.0)) / n)
+
+        def chosen(total, count) -> Column:
+            if not training:
+                return mean(total, count, others[0])
+            own = self.fold(self.key)
+            return F.coalesce(*(F.when(own == k, mean(total, count, folds)) for k, folds in enumerate(others)))
+
+        overall = chosen(lambda k: F.lit(self.totals[k]), lambda k: F.lit(self.counts[k]))
+        for column, table in self.sums:
+            own = chosen(lambda k: F.col("_total")[k], lambda k: F.col("_count")[k])
+            joined = df.join(table, _category(column) == F.col("_value"), "left")
+            df = joined.select(*df.columns, F.coalesce(own, overall, F.lit(0.0)).alias(column + INDEX_SUFFIX))
         return df
 
 
@@ -194,9 +184,7 @@ class BoostingParams:
     squared error is twice the residual, so the step passed to Spark is
     half the learning rate.
 
-    ``max_bins`` bounds the bins of every feature, and categories with more
-    values than fit in it are target-mean coded (``TargetMeanCodes``), so the
-    bin count never grows with the data. Node ids are not cached (at depth
+    ``max_bins`` bounds the bins of every feature. Node ids are not cached (at depth
     six a row walks at most six nodes per level). The running predictions
     are checkpointed every ``checkpoint_interval`` trees to the shared
     checkpoint folder: each tree extends their lineage, and every stage
@@ -233,12 +221,6 @@ def model_columns(numeric: Sequence[str], categorical: Sequence[str]) -> list[st
     return list(numeric) + [c + INDEX_SUFFIX for c in categorical]
 
 
-def wide_categoricals(codes: DataFrame, categorical: Sequence[str], params: "BoostingParams") -> list[str]:
-    """Categorical columns with more values than a categorical split can hold in ``params.max_bins``."""
-    arity = category_arity(codes)
-    return [c for c in categorical if arity.get(c, 0) > params.max_bins - 1]
-
-
 def train_partitions(n_rows: int, parallelism: int) -> int:
     """Partitions for a training set: all cores for mid-size sets, bounded task size for large ones."""
     return max(1, min(-(-n_rows // 10_000), parallelism), -(-n_rows // 500_000))
@@ -246,17 +228,17 @@ def train_partitions(n_rows: int, parallelism: int) -> int:
 
 @dataclass(frozen=True)
 class FittedRegressor:
-    """A fitted ensemble together with the target-mean codes of its wide categories."""
+    """A fitted ensemble together with the codes of its categorical columns."""
 
     pipeline: PipelineModel
-    wide: TargetMeanCodes
+    codes: FoldMeanCodes
 
     @property
     def ensemble(self):
         return self.pipeline.stages[-1]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return self.pipeline.transform(self.wide.transform(df))
+        return self.pipeline.transform(self.codes.transform(df))
 
 
 def fit_regressor(
@@ -265,17 +247,16 @@ def fit_regressor(
     categorical: Sequence[str],
     label: str,
     params: BoostingParams,
-    wide: Sequence[str] = (),
+    key: Sequence[str],
     partitions: int = 1,
 ) -> FittedRegressor:
-    """Assemble features (narrow codes marked categorical by their metadata) and fit the ensemble.
+    """Code the categorical columns out of fold, assemble the features and fit the ensemble.
 
-    ``wide`` names categorical columns coded by their training-label mean.
-    The training rows are spread over ``partitions`` partitions once; every
-    tree then scans that layout.
+    ``key`` names the columns whose hash deals rows into folds. The training rows are
+    spread over ``partitions`` partitions once; every tree then scans that layout.
     """
-    codes = TargetMeanCodes.fit(train, wide, label)
-    encoded = codes.transform(train).repartition(partitions)
+    codes = FoldMeanCodes.fit(train, categorical, label, key)
+    encoded = codes.transform(train, training=True).repartition(partitions)
     assembler = VectorAssembler(
         inputCols=model_columns(numeric, categorical), outputCol="features", handleInvalid="keep"
     )
@@ -311,8 +292,3 @@ def split_counts(spark: SparkSession, model: FittedRegressor, names: Sequence[st
 def rmse(error: Column) -> Column:
     """Root mean squared value of ``error`` over the group (NULL errors skipped)."""
     return F.sqrt(F.avg(error * error))
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    """``ceil(fraction * n)`` in exact decimal arithmetic, the holdout size of ``n`` rows."""
-    return int(math.ceil(Decimal(str(fraction)) * n))

@@ -29,15 +29,12 @@ from pyspark.sql import functions as F
 from formcast.operators.modeling import (
     BoostingParams,
     FittedRegressor,
-    attach_codes,
-    category_codes,
     feature_importance_rows,
     fit_regressor,
     holdout_split,
     rmse,
     split_counts,
     train_partitions,
-    wide_categoricals,
     zero_fill,
 )
 from formcast.session import output_dir
@@ -65,6 +62,8 @@ POOLED_FEATURES = POOLED_NUMERIC + POOLED_CATEGORICALS
 RAW_LABEL = "points_raw"
 EXPECTED = "expected_points"
 
+POOLED_PARAMS = BoostingParams(n_trees=100, learning_rate=0.3)
+
 
 
 def eligible_rows(features: DataFrame) -> DataFrame:
@@ -72,15 +71,18 @@ def eligible_rows(features: DataFrame) -> DataFrame:
     return features.where((F.col("week") >= FIRST_MODEL_WEEK) & F.col("position").isin(list(MODEL_POSITIONS)))
 
 
-def model_input(features: DataFrame, numeric=SEGMENT_NUMERIC, categorical=SEGMENT_CATEGORICALS) -> DataFrame:
+def model_input(
+    features: DataFrame, numeric=SEGMENT_NUMERIC, categorical=SEGMENT_CATEGORICALS, names: tuple[str, ...] = ()
+) -> DataFrame:
     """Eligible rows with identifiers, features and label, NULL filled by 0.
 
     The raw label and the feed's expected points are kept unfilled beside
-    them for baseline errors; same-game outcomes are left out.
+    them for baseline errors, and the columns ``names`` for reports;
+    same-game outcomes are left out.
     """
     cols = list(dict.fromkeys([*ROW_KEY, *numeric, *categorical]))
     rows = eligible_rows(features).select(
-        *cols, F.col(LABEL), F.col(LABEL).alias(RAW_LABEL), F.col(BASELINE).alias(EXPECTED)
+        *cols, *names, F.col(LABEL), F.col(LABEL).alias(RAW_LABEL), F.col(BASELINE).alias(EXPECTED)
     )
     filled = [c for c in cols if c not in ("player_id", "position", "posteam", "opponent")] + [LABEL]
     return zero_fill(rows, filled)
@@ -91,12 +93,6 @@ def baseline_error() -> F.Column:
     return F.col(RAW_LABEL) - F.col(EXPECTED)
 
 
-def write_categories(spark: SparkSession, rows: DataFrame, columns, path: str) -> DataFrame:
-    """Write the category codes of ``columns`` over ``rows`` to ``path`` and read them back."""
-    category_codes(rows, columns).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 @dataclass(frozen=True)
 class SegmentResult:
     """Tables written by one segment evaluation, all under one folder."""
@@ -143,14 +139,8 @@ class SegmentEvaluation:
         """Fit, score and write the tables under ``base`` (a new folder by default)."""
         spark = self.spark
         base = base or output_dir(spark, "segment_evaluation")
-        codes = write_categories(
-            spark, model_input(self.features), SEGMENT_CATEGORICALS, os.path.join(base, "categories")
-        )
-        wide = wide_categoricals(codes, SEGMENT_CATEGORICALS, self.params)
         input_path = os.path.join(base, "input")
-        attach_codes(self.prepared(), codes, SEGMENT_CATEGORICALS, self.params.max_bins - 1).write.parquet(
-            input_path
-        )
+        self.prepared().write.parquet(input_path)
         table = spark.read.parquet(input_path)
         parallelism = spark.sparkContext.defaultParallelism
 
@@ -169,7 +159,7 @@ class SegmentEvaluation:
             in_segment = (F.col("season") == key[0]) & (F.col("position") == key[1])
             train = table.where(in_segment & ~F.col("holdout"))
             model = fit_regressor(
-                train, SEGMENT_NUMERIC, SEGMENT_CATEGORICALS, LABEL, self.params, wide,
+                train, SEGMENT_NUMERIC, SEGMENT_CATEGORICALS, LABEL, self.params, ROW_KEY,
                 train_partitions(n_train, parallelism),
             )
             return key, model
@@ -225,6 +215,10 @@ class PooledResult:
     def predictions_path(self) -> str:
         return os.path.join(self.base, "predictions")
 
+    @property
+    def importances_path(self) -> str:
+        return os.path.join(self.base, "importances")
+
     @property
     def splits_path(self) -> str:
         return os.path.join(self.base, "splits")
@@ -237,7 +231,7 @@ class PooledEvaluation:
         self,
         spark: SparkSession,
         features: DataFrame,
-        params: BoostingParams = BoostingParams(n_trees=100, learning_rate=0.3),
+        params: BoostingParams = POOLED_PARAMS,
         fraction: float = 0.2,
         seed: int = 42,
     ):
@@ -252,24 +246,24 @@ class PooledEvaluation:
         spark = self.spark
         base = base or output_dir(spark, "pooled_evaluation")
         result = PooledResult(base)
-        rows = model_input(self.features, POOLED_NUMERIC, POOLED_CATEGORICALS)
-        codes = write_categories(spark, rows, POOLED_CATEGORICALS, os.path.join(base, "categories"))
-        wide = wide_categoricals(codes, POOLED_CATEGORICALS, self.params)
+        rows = model_input(self.features, POOLED_NUMERIC, POOLED_CATEGORICALS, ("full_name",))
         prepared = holdout_split(rows, (), ROW_KEY, self.fraction, self.seed)
         input_path = result.input_path
-        attach_codes(prepared, codes, POOLED_CATEGORICALS, self.params.max_bins - 1).write.parquet(input_path)
+        prepared.write.parquet(input_path)
         table = spark.read.parquet(input_path)
         n_train = table.where(~F.col("holdout")).count()
         train = table.where(~F.col("holdout"))
         model = fit_regressor(
-            train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, self.params, wide,
+            train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, self.params, ROW_KEY,
             train_partitions(n_train, spark.sparkContext.defaultParallelism),
         )
         predictions_path = result.predictions_path
         model.transform(table.where(F.col("holdout"))).select(
-            "player_id", "season", "week", "position", F.col("prediction").cast("double"),
+            "player_id", "season", "week", "full_name", "position", F.col("prediction").cast("double"),
             F.col(LABEL).alias("actual"), RAW_LABEL, EXPECTED,
         ).write.parquet(predictions_path)
+        importances = feature_importance_rows(model, POOLED_FEATURES)
+        spark.createDataFrame(importances, "feature string, importance double").write.parquet(result.importances_path)
         splits_path = result.splits_path
         split_counts(spark, model, POOLED_FEATURES, os.path.join(splits_path, "model")).write.parquet(
             os.path.join(splits_path, "counts")
@@ -337,3 +331,33 @@ def pooled_summary(spark: SparkSession, result: PooledResult) -> DataFrame:
         F.max("baseline_rmse").alias("baseline_rmse"),
         F.max("baseline_rmse_holdout").alias("baseline_rmse_holdout"),
     )
+
+
+def season_ahead(spark: SparkSession, features: DataFrame, params: BoostingParams = POOLED_PARAMS) -> DataFrame:
+    """Per position and overall: errors on the latest season of a model of all earlier ones.
+
+    The player's season average and the feed's expected points are scored beside the
+    model. There are no rows when the features hold a single season.
+    """
+    path = output_dir(spark, "season_ahead_input")
+    model_input(features, POOLED_NUMERIC, POOLED_CATEGORICALS).write.parquet(path)
+    table = spark.read.parquet(path)
+    last, seasons = table.agg(F.max("season"), F.count_distinct("season")).first()
+    train, test = table.where(F.col("season") < F.lit(last)), table.where(F.col("season") == F.lit(last))
+    n_train = train.count()
+    if seasons > 1:
+        partitions = train_partitions(n_train, spark.sparkContext.defaultParallelism)
+        model = fit_regressor(train, POOLED_NUMERIC, POOLED_CATEGORICALS, LABEL, params, ROW_KEY, partitions)
+        scored = model.transform(test)
+    else:
+        scored = test.withColumn("prediction", F.lit(0.0)).where("false")
+    levels = scored.groupingSets([["season", "position"], ["season"]], "season", "position")
+    return levels.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        rmse(F.col("prediction") - F.col(LABEL)).alias("model_rmse"),
+        rmse(F.col(f"seasonavg_{LABEL}") - F.col(LABEL)).alias("season_average_rmse"),
+        rmse(baseline_error()).alias("expected_rmse"),
+    ).select(
+        "season", "position", F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "model_rmse",
+        "season_average_rmse", "expected_rmse",
+    )

@@ -310,14 +310,16 @@ class FeatureJob:
         Built from the ranked offense rows, which hold every club-game, so
         the club totals are aggregated once for both ranks and the context.
         Exactly one row per club-game, so joining it never multiplies player
-        rows: a club-game whose totals were reported twice with different
-        values has two ranked rows and takes the better (smaller) rank. The
+        rows: a club-week with several ranked rows, from repeated totals or
+        several game ids, takes the better (smaller) rank. The
         ranked rows come out of windows partitioned by season and week,
         which these reductions reuse.
         """
         keys = ["season", "week"]
+        club_week = Window.partitionBy(*keys, "posteam")
         offense = (
             weekly_dense_rank(self.offense_form, keys, "seasonavg_total_yards", "offense_rank", True)
+            .withColumn("offense_rank", F.min("offense_rank").over(club_week))
             .groupBy(*CLUB_GAME_KEYS, "opponent")
             .agg(F.min("offense_rank").alias("offense_rank"))
         )

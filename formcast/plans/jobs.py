@@ -99,6 +99,18 @@ def multi_slot_depth_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.multi_slot_depth_listings(_job(spark, data_dir).offensive_depth_chart)
 
 
+def recover_missing_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-games without an id, with the one id that the club's depth charts give their name that season."""
+    feeds = Feeds.from_dir(spark, data_dir)
+    return feed_audits.recovered_player_ids(feeds.weekly, feeds.depth)
+
+
+def points_by_game_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points against the player's own earlier average under each injury status."""
+    feeds = Feeds.from_dir(spark, data_dir)
+    return feed_audits.points_by_status(feeds.weekly, feeds.injuries)
+
+
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last modified injury report per player, club and week, with the number of reports."""
     return feed_audits.latest_injury_reports(Feeds.from_dir(spark, data_dir).injuries)
@@ -463,6 +475,34 @@ def split_count_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(_pooled_result(spark, data_dir).splits_path, "counts"))
 
 
+def pooled_gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the pooled model's error reduction."""
+    return spark.read.parquet(_pooled_result(spark, data_dir).importances_path)
+
+
+def pooled_rmse_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the pooled model per season and position, beside the expected points."""
+    result = _pooled_result(spark, data_dir)
+    return error_analysis.rmse_by_segment(
+        spark.read.parquet(result.input_path), spark.read.parquet(result.predictions_path)
+    )
+
+
+def pooled_labelled_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out prediction of the pooled model with its errors and the quarter it falls in."""
+    return error_analysis.labelled_errors(spark.read.parquet(_pooled_result(spark, data_dir).predictions_path))
+
+
+def pooled_error_tail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position mix of the best and worst quarter of predictions, for the pooled model and the expected points."""
+    return error_analysis.predictor_tail_report(pooled_labelled_errors(spark, data_dir))
+
+
+def season_ahead_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of past seasons forecasts the latest one."""
+    return evaluation.season_ahead(spark, _features(spark, data_dir))
+
+
 # Error analysis ----------------------------------------------------------------
 
 

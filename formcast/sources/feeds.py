@@ -28,6 +28,10 @@ from formcast.sources.schemas import (
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` under its declared schema; a file without a declared column is an error."""
+    missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from formcast.operators.modeling import (
     BoostingParams,
-    TargetMeanCodes,
-    attach_codes,
+    FoldMeanCodes,
     category_codes,
     dense_codes,
     feature_importance_rows,
     fit_regressor,
     train_partitions,
-    wide_categoricals,
 )
 from formcast.plans import error_analysis, evaluation
 from formcast.plans.features import FeatureJob
@@ -90,8 +88,7 @@ def test_planted_feature_ranks_first(spark):
     pdf["cat"] = rng.choice(["a", "b", "c"], n)
     pdf["y"] = 4 * pdf["x3"] + rng.normal(size=n) * 0.1
     df = spark.createDataFrame(pdf)
-    encoded = attach_codes(df, category_codes(df, ["cat"]), ["cat"], SMALL.max_bins - 1)
-    model = fit_regressor(encoded, [f"x{i}" for i in range(5)], ["cat"], "y", SMALL)
+    model = fit_regressor(df, [f"x{i}" for i in range(5)], ["cat"], "y", SMALL, ["x0"])
     ranked = sorted(feature_importance_rows(model, [f"x{i}" for i in range(5)] + ["cat"]), key=lambda t: -t[1])
     assert ranked[0][0] == "x3"
 
@@ -111,24 +108,17 @@ def test_category_codes_are_dense_per_feature(spark):
     assert sorted(few_buckets.code) == list(range(500))
 
 
-def test_wide_category_is_target_mean_coded(spark):
+@pytest.mark.parametrize("clubs", [20, 200])
+def test_categories_are_coded_alike_at_every_size(spark, clubs):
     rng = np.random.default_rng(1)
-    n = 800
-    pdf = pd.DataFrame({"x0": rng.normal(size=n), "club": rng.choice([f"c{i:02d}" for i in range(40)], n)})
-    effect = {f"c{i:02d}": float(i % 7) for i in range(40)}
-    pdf["y"] = pdf.club.map(effect) + rng.normal(size=n) * 0.1
+    pdf = pd.DataFrame({"x0": rng.normal(size=4000), "club": rng.integers(0, clubs, 4000)})
+    pdf["y"] = pdf.club % 7 + rng.normal(size=4000) * 0.1
     df = spark.createDataFrame(pdf)
     params = BoostingParams(n_trees=10, learning_rate=0.5, max_depth=4, max_bins=16)
-    codes = category_codes(df, ["club"])
-    assert wide_categoricals(codes, ["club"], params) == ["club"]
-    encoded = attach_codes(df, codes, ["club"], params.max_bins - 1)
-    assert "ml_attr" not in encoded.schema["club_code"].metadata
-    model = fit_regressor(encoded, ["x0"], ["club"], "y", params, ["club"], 2)
-    scored = model.transform(encoded).select(F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2))).first()[0]
-    assert scored < 0.5
-    narrow = attach_codes(df, codes, ["club"], 63)
-    assert narrow.schema["club_code"].metadata["ml_attr"]["type"] == "nominal"
-    assert narrow.schema["club_code"].metadata["ml_attr"]["num_vals"] == 41
+    model = fit_regressor(df, ["x0"], ["club"], "y", params, ["x0"], 2)
+    scored = model.transform(df).select(F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2))).first()[0]
+    assert scored < 0.7
+    assert "ml_attr" not in model.codes.transform(df).schema["club_code"].metadata
 
 
 def test_train_partitions_use_cores_then_bound_task_size():
@@ -138,9 +128,35 @@ def test_train_partitions_use_cores_then_bound_task_size():
     assert train_partitions(40_000_000, 8) == 80
 
 
-def test_unseen_wide_category_gets_the_training_mean(spark):
-    train = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, 10.0)], "club_code int, y double")
-    codes = TargetMeanCodes.fit(train, ["club"], "y")
-    assert codes.fallback == pytest.approx(14.0 / 3)
-    scored = codes.transform(spark.createDataFrame([(0,), (1,), (7,)], "club_code int")).collect()
-    assert sorted(r.club_code for r in scored) == pytest.approx(sorted([2.0, 10.0, 14.0 / 3]))
+def test_own_label_never_reaches_own_code(spark):
+    rows = [(i, "a" if i % 2 else "b", float(i)) for i in range(40)] + [(99, None, 7.0)]
+    before = spark.createDataFrame(rows, "id int, club string, y double")
+    after = before.withColumn("y", F.when(F.col("id") == 3, 1e6).otherwise(F.col("y")))
+    coded = [
+        {r.id: r.club_code for r in FoldMeanCodes.fit(df, ["club"], "y", ["id"]).transform(df, training=True).collect()}
+        for df in (before, after)
+    ]
+    assert coded[0][3] == coded[1][3]
+    assert coded[0] != coded[1]
+
+
+def test_new_rows_get_the_mean_of_all_training_rows(spark):
+    train = spark.createDataFrame([(1, "a", 1.0), (2, "a", 3.0), (3, "b", 10.0)], "id int, club string, y double")
+    codes = FoldMeanCodes.fit(train, ["club"], "y", ["id"])
+    scored = codes.transform(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, club string")).collect()
+    assert [r.club_code for r in sorted(scored)] == pytest.approx([2.0, 10.0, 14.0 / 3])
+
+
+def test_predictor_tails_by_hand(spark):
+    rows = [("p", 2023, 5, "N", "QB" if e <= 4 else "RB", float(e), 0.0, float(e), 0.0) for e in range(1, 9)]
+    schema = (
+        "player_id string, season int, week int, full_name string, position string, prediction double, actual double, "
+        "expected_points double, points_raw double"
+    )
+    labelled = error_analysis.labelled_errors(spark.createDataFrame(rows, schema))
+    assert {r.absolute_error: r.error_tail for r in labelled.collect() if r.error_tail != "middle"} == {
+        1.0: "best", 2.0: "best", 7.0: "worst", 8.0: "worst",
+    }
+    report = {(r.predictor, r.population, r.position): (r.n, r.pct) for r in error_analysis.predictor_tail_report(labelled).collect()}
+    assert report["model", "worst", "RB"] == (2, 100.0) and report["expected", "worst", "QB"] == (0, None)
+    assert report["model", "all", "QB"] == (4, 50.0)
