@@ -152,7 +152,8 @@ def fit(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS) -> tupl
 
     share = min(1.0, most / patterns["n"].sum())
     place = F.pmod(F.xxhash64("text", F.lit("training")), F.lit(1_000_000))
-    drawn = rows.filter(place < round(1_000_000 * share)).repartition(TRAINERS, F.xxhash64("text"))
+    # Each text once: copies share their hash and would all reach one trainer.
+    drawn = rows.filter(place < round(1_000_000 * share)).distinct().repartition(TRAINERS, F.xxhash64("text"))
     parts = drawn.mapInPandas(trained, "weights binary, bias double, n long").collect()
     if not parts:
         return Scorer(np.zeros(1 << FEATURE_BITS), 0.0), posterior
