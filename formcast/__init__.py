@@ -13,7 +13,6 @@ Layout:
 - ``operators``: DataFrame-to-DataFrame building blocks (look-back features,
   ranks, lookups, profiles, statistics, models, relevance).
 - ``plans``: the jobs composed from them; each takes ``(spark, data_dir)``.
-- ``streaming``: notes on incremental operation.
 """
 
 __version__ = "0.1.0"

@@ -128,50 +128,39 @@ class FoldMeanCodes:
     training rows; categories without rows to average get the overall mean
     of the same folds. Every column is coded this way, whatever its number of values.
 
-    The sums (one row per category) are checkpointed to the shared folder, so
+    The means (one row per category) are checkpointed to the shared folder, so
     scoring reads them instead of aggregating the training rows again.
     """
 
-    sums: tuple[tuple[str, DataFrame], ...]
-    totals: tuple[float, ...]
-    counts: tuple[int, ...]
+    means: tuple[tuple[str, DataFrame], ...]
+    overall: tuple[float, ...]
     key: tuple[str, ...]
 
     FOLDS = 5
 
-    @staticmethod
-    def fold(key: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(F.lit("fold"), *key), F.lit(FoldMeanCodes.FOLDS))
-
     @staticmethod
     def fit(train: DataFrame, columns: Sequence[str], label: str, key: Sequence[str]) -> FoldMeanCodes:
+        """Means without each fold in turn, then over all folds."""
         checkpoint_dir(train.sparkSession)
-        fold, folds = FoldMeanCodes.fold(key), range(FoldMeanCodes.FOLDS)
-        total = F.array(*(F.coalesce(F.sum(F.when(fold == k, F.col(label))), F.lit(0.0)) for k in folds)).alias("_total")
-        count = F.array(*(F.count(F.when(fold == k, F.col(label))) for k in folds)).alias("_count")
-        overall = train.agg(total, count).first()
-        sums = tuple((c, train.groupBy(_category(c).alias("_value")).agg(total, count).checkpoint()) for c in columns)
-        return FoldMeanCodes(sums, tuple(overall["_total"]), tuple(overall["_count"]), tuple(key))
+        fold = FoldMeanCodes._fold(key)
+        others = [F.avg(F.when(fold != k, F.col(label))) for k in range(FoldMeanCodes.FOLDS)]
+        means = F.array(*others, F.avg(label)).alias("_means")
+        overall = tuple(m if m is not None else 0.0 for m in train.agg(means).first()["_means"])
+        tables = tuple((c, train.groupBy(_category(c).alias("_value")).agg(means).checkpoint()) for c in columns)
+        return FoldMeanCodes(tables, overall, tuple(key))
+
+    @staticmethod
+    def _fold(key: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(F.lit("fold"), *key), F.lit(FoldMeanCodes.FOLDS)).cast("int")
 
     def transform(self, df: DataFrame, training: bool = False) -> DataFrame:
         """``df`` with ``<column>_code`` for each column; ``training`` rows leave out their own fold."""
-        others = [[k for k in range(self.FOLDS) if not training or k != own] for own in range(self.FOLDS)]
-
-        def mean(total, count, folds: list[int]) -> Column:
-            n = sum((count(k) for k in folds), F.lit(0))
-            return F.when(n > 0, sum((total(k) for k in folds), F.lit(0.0)) / n)
-
-        def chosen(total, count) -> Column:
-            if not training:
-                return mean(total, count, others[0])
-            own = self.fold(self.key)
-            return F.coalesce(*(F.when(own == k, mean(total, count, folds)) for k, folds in enumerate(others)))
-
-        overall = chosen(lambda k: F.lit(self.totals[k]), lambda k: F.lit(self.counts[k]))
-        for column, table in self.sums:
-            own = chosen(lambda k: F.col("_total")[k], lambda k: F.col("_count")[k])
+        place = self._fold(self.key) if training else F.lit(self.FOLDS)
+        overall = F.array(*map(F.lit, self.overall))[place]
+        for column, table in self.means:
             joined = df.join(table, _category(column) == F.col("_value"), "left")
-            df = joined.select(*df.columns, F.coalesce(own, overall, F.lit(0.0)).alias(column + INDEX_SUFFIX))
+            code = F.coalesce(F.col("_means")[place], overall)
+            df = joined.select(*df.columns, code.alias(column + INDEX_SUFFIX))
         return df
 
 

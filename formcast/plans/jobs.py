@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast import __version__
 from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
 from formcast.plans import audits, error_analysis, evaluation, feed_audits, relevance
@@ -45,7 +46,7 @@ _FEEDS = ("weekly_stats", "depth_charts", "injuries", "players")
 @functools.cache
 def _source_digest() -> str:
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(__version__.encode())
     for root, _, files in sorted(os.walk(package)):
         for name in sorted(f for f in files if f.endswith(".py")):
             with open(os.path.join(root, name), "rb") as fh:

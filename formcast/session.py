@@ -85,11 +85,12 @@ def publish(spark: SparkSession, source: str, target: str) -> str:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the size and modification time of each path."""
+    """A short digest of the path, size and modification time of every file under each path."""
     parts = []
     for path in paths:
         fs, hpath = _fs(spark, path)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
