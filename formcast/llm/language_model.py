@@ -78,7 +78,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     kept = F.col("c").cast("double")
     for r, factor in enumerate(discounts(seen), 1):
         kept = F.when(F.col("c") == r, r * factor).otherwise(kept)
-    known = counts.join(words, "word").withColumn("kept", kept)
+    known = counts.join(words.hint("shuffle_hash"), "word").withColumn("kept", kept)
     contexts = known.groupBy("context").agg(
         F.sum("c").alias("c_context"), F.sum("kept").alias("kept_context"), F.sum(unigram(F.col("c_word"))).alias("mass")
     )
@@ -86,19 +86,20 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     size = F.col("c_context") + F.when(F.col("kept_context") >= F.col("c_context"), 1).otherwise(0)
     weight = (1 - F.col("kept_context") / size) / (1 - F.col("mass"))
     contexts = stored(contexts.select("context", size.alias("size"), weight.alias("weight")), "context-weights")
-    model = known.join(contexts, "context").select("context", "word", "c_word", F.log10(F.col("kept") / F.col("size")).alias("log_p"))
+    model = known.join(contexts.hint("shuffle_hash"), "context").select("context", "word", "c_word", F.log10(F.col("kept") / F.col("size")).alias("log_p"))
 
-    met = pairs.join(model, ["context", "word"], "left")
+    # Keys of the hashed sides are unique, so their partitions stay even. Only texts outside training can hold new pairs.
+    met = pairs.join(model.hint("shuffle_hash"), ["context", "word"])
+    others = pairs.filter(~F.coalesce("training", F.lit(False)))
     n, base = F.col("n"), F.log10(unigram(F.col("c_word")))
 
     def summed(part: DataFrame, log_p: Column) -> DataFrame:
         sums = {"n_tokens": n, "n_known": F.when(F.col("c_word").isNotNull(), n).otherwise(0), "base_score": n * base, "score": n * log_p}
         return part.groupBy("doc_id").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
 
-    unseen = met.filter("log_p is null").select("doc_id", "context", "word", "n")
-    unseen = unseen.join(words, "word", "left").join(contexts, "context", "left")
+    unseen = others.join(counts, ["context", "word"], "left_anti").join(words, "word", "left").join(contexts, "context", "left")
     backed = summed(unseen, base + F.log10(F.coalesce("weight", F.lit(1.0))))
-    direct = summed(met.filter("log_p is not null"), F.col("log_p"))
+    direct = summed(met, F.col("log_p"))
     parts = direct.unionByName(backed).groupBy("doc_id")
     found = parts.agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return found.withColumn("train_tokens", F.lit(total).cast("long"))
