@@ -44,12 +44,18 @@ def weekly_dense_rank(
     value: str,
     name: str,
     descending: bool,
+    width: float = 1.0,
 ) -> DataFrame:
-    """Dense rank of ``value`` within each period; NULL values get a NULL rank.
+    """Dense rank of ``value`` within each period; NULL values get a NULL rank and shift no other.
 
-    NULLs are sorted last and masked, so they neither take rank 1 nor shift
-    the ranks of present values.
+    Values are ranked within slices ``width`` wide, so a period's rows spread over many tasks. The numbers
+    of distinct values in the slices ahead, one small row per period and slice, are then added.
     """
-    order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    rank = F.dense_rank().over(Window.partitionBy(*period).orderBy(order))
-    return df.withColumn(name, F.when(F.col(value).isNotNull(), rank))
+    ordered = F.desc if descending else F.asc
+    rows = df.withColumn("_slice", F.floor(F.col(value) / width))
+    inside = F.dense_rank().over(Window.partitionBy(*period, "_slice").orderBy(ordered(value)))
+    slices = rows.where(F.col(value).isNotNull()).groupBy(*period, "_slice").agg(F.count_distinct(value).alias("_n"))
+    ahead = Window.partitionBy(*period).orderBy(ordered("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(*period, "_slice", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
+    ranked = rows.withColumn("_inside", inside).join(slices, [*period, "_slice"], "left")
+    return ranked.select(*df.columns, (F.col("_inside") + F.col("_ahead")).cast("int").alias(name))

@@ -44,34 +44,30 @@ def holdout_split(
     each segment are held out. Rows with equal keys share a hash, so they
     land on the same side (a group straddling the cut is held out whole).
 
-    The order is evaluated without gathering a segment in one task: rows
-    fall into ``buckets`` hash buckets, bucket sizes are counted (a small
-    table of at most segments x buckets rows), their running totals give
-    each bucket's offset, and only rows within one bucket are ranked.
+    Only the hash at each segment's cut has to be found: hashes are counted in
+    ``buckets``, the bucket that holds the cut is ranked, and every row is then
+    compared with its segment's cut, one row per segment, where it lies. Rows
+    with a NULL in ``segment`` are never held out.
     """
     if not segment:
         whole = holdout_split(df.withColumn("_all", F.lit(0)), ("_all",), key, fraction, seed, buckets)
         return whole.drop("_all")
-    seg = [F.col(c) for c in segment]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    rows = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = rows.groupBy(*seg, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    by_segment = Window.partitionBy(*seg)
-    offsets = sizes.select(
-        *segment,
-        "_b",
-        F.coalesce(
-            F.sum("_bn").over(by_segment.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.ceil(F.sum("_bn").over(by_segment).cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,10)"))
-        .cast("bigint")
-        .alias("_target"),
-    )
-    within = F.rank().over(Window.partitionBy(*seg, "_b").orderBy("_h")) - 1
-    ranked = rows.join(offsets, [*segment, "_b"], "left").withColumn("_rank", F.col("_before") + within)
-    return ranked.withColumn("holdout", F.col("_rank") < F.col("_target")).drop(
-        "_h", "_b", "_before", "_target", "_rank"
-    )
+    place = F.struct(F.pmod(h, F.lit(buckets)).alias("b"), h.alias("h"))
+    hashes = df.select(*segment, place.alias("_p")).select(*segment, "_p.*")
+    by_segment = Window.partitionBy(*segment)
+    earlier = by_segment.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    target = F.ceil(F.sum("n").over(by_segment).cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,10)"))
+    sizes = hashes.groupBy(*segment, "b").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.select("*", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), target.cast("bigint").alias("target"))
+    cut = sizes.where("before < target and before + n >= target").drop("n")
+
+    near = hashes.join(F.broadcast(cut), [*segment, "b"])
+    rank = F.rank().over(Window.partitionBy(*segment, "b").orderBy("h")) - 1
+    last = near.withColumn("rank", F.col("before") + rank).where("rank < target")
+    last = last.groupBy(*segment).agg(F.max(F.struct("b", "h")).alias("_last"))
+    placed = df.join(F.broadcast(last), list(segment), "left")
+    return placed.withColumn("holdout", F.coalesce(place <= F.col("_last"), F.lit(False))).drop("_last")
 
 
 def dense_codes(values: DataFrame, group: str, value: str, buckets: int = 4096) -> DataFrame:

@@ -81,15 +81,21 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     )
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def duplicate_rows(df: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:
     """The second and later copies of identical rows (NULLs compare equal).
 
-    Copies are counted with a grouped count, which combines map-side, and
-    each group with ``c > 1`` copies is expanded back to ``c - 1`` rows, so
-    no group is ever gathered into one task.
+    Rows are first counted by two hashes; only rows whose hashes repeat are
+    compared whole, so the other columns of unique rows are not shuffled. Up
+    to ``most_broadcast`` repeated hashes are broadcast. Copies are counted
+    map-side, and each group with ``c > 1`` copies is expanded back to
+    ``c - 1`` rows, so no group is ever gathered into one task.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    counted = df.groupBy(*cols).count().where(F.col("count") > 1)
+    marked = df.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    repeated = marked.groupBy("_h1", "_h2").count().where(F.col("count") > 1).select("_h1", "_h2")
+    if repeated.count() <= most_broadcast:
+        repeated = F.broadcast(repeated)
+    counted = marked.join(repeated, ["_h1", "_h2"], "left_semi").groupBy(*cols).count().where(F.col("count") > 1)
     return counted.select(*cols, F.explode(F.sequence(F.lit(2), F.col("count"))).alias("_copy")).drop("_copy")
 
 

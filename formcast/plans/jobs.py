@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from formcast import __version__
 from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
-from formcast.plans import audits, error_analysis, evaluation, feed_audits, relevance
+from formcast.plans import audits, error_analysis, evaluation, feed_audits, matchups, relevance
 from formcast.plans.features import FeatureJob
 from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
@@ -504,6 +504,11 @@ def season_ahead_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.season_ahead(spark, _features(spark, data_dir))
 
 
+def position_points_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points each club has allowed to each position before every game, with a weekly rank."""
+    return matchups.position_points_allowed(Feeds.from_dir(spark, data_dir).weekly)
+
+
 # Error analysis ----------------------------------------------------------------
 
 

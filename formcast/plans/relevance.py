@@ -4,9 +4,8 @@ The feature rows are the pooled model's eligible rows; the numeric
 features (home flag, 48 look-back columns, five injury counts) and the
 points label are read with NULL as 0.
 
-``correlation_matrix`` is one aggregate of built-in sample covariances
-and deviations (each a mergeable one-pass buffer), so every pair is
-computed in a single scan with map-side partial aggregation.
+``correlation_matrix`` takes the means in one scan and sums the products of
+centred values per partition in a second one.
 
 ``mutual_information`` estimates, for each feature taken as discrete and
 the continuous label, the nearest-neighbour mutual information of Ross
@@ -14,7 +13,7 @@ the continuous label, the nearest-neighbour mutual information of Ross
 aggregates:
 
 1. Rows are unpivoted to (feature, value, z), where z is the label in
-   thousandths times 2^32 plus a 32-bit hash of the row, which breaks ties
+   thousandths times 2^36 plus 36 bits of a hash of the row, which breaks ties
    exactly and stands in for the tiny random noise of the usual estimator.
 2. Values seen once are dropped; ``n`` is a value's row count,
    ``k = min(3, n - 1)`` and ``N`` the feature's remaining rows.
@@ -37,8 +36,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from formcast.operators.stats import count_below
+from formcast.operators.stats import bucketed
 from formcast.plans.evaluation import POOLED_NUMERIC, eligible_rows
+from formcast.session import output_dir
 from formcast.sources.schemas import LABEL
 
 # z = label in thousandths * 2^TIE_BITS + low TIE_BITS bits of a row hash;
@@ -47,10 +47,8 @@ TIE_BITS = 36
 
 # z-buckets hold about ROWS_PER_Z_BUCKET rows each: their bounds are
 # quantiles of z, so a very common label value (whose rows differ in the
-# hash part of z) is still spread over many buckets. The bucket count is
-# one less than a power of two, at most MAX_Z_BUCKETS.
+# hash part of z) is still spread over many buckets.
 ROWS_PER_Z_BUCKET = 50_000
-MAX_Z_BUCKETS = (1 << 16) - 1
 
 
 def relevance_rows(features: DataFrame, numeric: Sequence[str] = POOLED_NUMERIC) -> DataFrame:
@@ -127,24 +125,19 @@ def digamma(x: Column) -> Column:
 
 
 def z_bucketing(rows: DataFrame):
-    """A monotone map from z to a bucket number, with buckets of about equal row counts.
+    """A function adding ``bucket`` for a column on the scale of z, with buckets of about equal row counts.
 
-    Bounds are approximate quantiles of ``rows.z`` (one small array, sized
-    by the row count), padded to a power of two less one and searched in
-    log steps. Any monotone bucketing gives the same scores; equal-sized
-    buckets keep the per-bucket windows neither tiny nor skewed.
+    Bounds are approximate quantiles of ``rows.z``, as many as the row count asks for. Any monotone
+    bucketing gives the same scores; equal-sized buckets keep the per-bucket windows neither tiny nor skewed.
     """
-    n = rows.count()
-    size = 1
-    while size < min(MAX_Z_BUCKETS, -(-n // ROWS_PER_Z_BUCKET)):
-        size = size * 2 + 1
-    bounds = []
-    if size > 1 and n:
-        grid = [i / (size + 1) for i in range(1, size + 1)]
-        bounds = rows.agg(F.percentile_approx("z", grid, max(10_000, 10 * size))).first()[0] or []
-    padded = sorted(int(b) for b in bounds) + [(1 << 63) - 1] * (size - len(bounds))
-    literal = F.array(*[F.lit(b).cast("long") for b in padded])
-    return lambda v: count_below(literal, v, size).cast("long")
+    size = -(-rows.count() // ROWS_PER_Z_BUCKET)
+    grid = [i / size for i in range(1, size)]
+    bounds = rows.agg(F.percentile_approx("z", grid, max(10_000, 10 * size))).first()[0] if grid else []
+
+    def with_bucket(df: DataFrame, column: str) -> DataFrame:
+        return bucketed(df.withColumn("_z", F.col(column).cast("double")), ["_z"], ["bucket"], [bounds]).drop("_z")
+
+    return with_bucket
 
 
 def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> DataFrame:
@@ -156,13 +149,17 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
     z = F.round(F.col("label") * 1000).cast("long") * F.lit(1 << TIE_BITS) + F.col("rid").bitwiseAND(
         F.lit((1 << TIE_BITS) - 1)
     )
-    with_z = ided.select("*", z.alias("z"))
-    z_bucket = z_bucketing(with_z)
-    long = with_z.select(
+    # Written once: the bucket bounds and the scores read the same rows.
+    spark, path = rows.sparkSession, output_dir(rows.sparkSession, "relevance-rows")
+    ided.select("*", z.alias("z")).write.parquet(path)
+    with_z = spark.read.parquet(path)
+    with_bucket = z_bucketing(with_z)
+    long = with_bucket(with_z, "z").select(
         "rid",
         "z",
+        "bucket",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])),
-    ).withColumn("bucket", z_bucket(F.col("z")))
+    )
 
     # Step 2: value sizes from per-bucket counts, never a window over a whole
     # value's rows. Joining on (feature, value, bucket) keeps the rows
@@ -221,7 +218,8 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
                          no_id.alias("n"), no_id.alias("k")),
             )
         ),
-    ).withColumn("bucket", z_bucket(F.col("pos")))
+    )
+    events = with_bucket(events, "pos")
     per_bucket = events.groupBy("feature", "bucket").agg(F.count_if(F.col("kind") == 1).alias("bn"))
     offsets = per_bucket.select(
         "feature",

@@ -6,6 +6,7 @@ import hashlib
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and shuffle
@@ -70,7 +71,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish(spark: SparkSession, source: str, target: str) -> str:
-    """Move a finished folder ``source`` to ``target`` unless ``target`` exists; return the folder to use.
+    """Move a finished folder ``source`` to ``target`` unless ``target`` exists; return ``target``.
 
     A rename is atomic on the common cluster file systems, so readers see
     either no ``target`` or a complete one. When another run published
@@ -79,9 +80,16 @@ def publish(spark: SparkSession, source: str, target: str) -> str:
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     fs.mkdirs(dst.getParent())
-    if not fs.exists(dst) and fs.rename(src, dst):
-        return target
-    return target if fs.exists(dst) else source
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        # Without options, this rename fails if the target exists, also when it appeared just now.
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), sc._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError:
+        if not fs.exists(dst):
+            raise
+    return target
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from formcast.plans import evaluation_sql, feed_audits_sql, features_sql, jobs
+from formcast.plans import evaluation_sql, feed_audits_sql, features_sql, jobs, matchups_sql
 from tests.compare import assert_same_rows, duck
 
 QUERIES = [
@@ -95,3 +95,7 @@ def test_feed_audits_match_reference_sql(spark, folder, name):
     con = duck(folder)
     sql = getattr(feed_audits_sql, f"{name.upper()}_SQL")
     assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
+
+
+def test_points_allowed_match_reference_sql(spark, folder):
+    assert_same_rows(jobs.position_points_allowed(spark, folder), duck(folder), matchups_sql.POSITION_POINTS_ALLOWED_SQL)

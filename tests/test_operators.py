@@ -16,11 +16,12 @@ from formcast.functions.lookback import prior_expanding_mean, prior_trailing_mea
 from formcast.operators.lookback import weekly_dense_rank
 from formcast.operators.modeling import holdout_split
 from formcast.operators.profile import duplicate_rows, null_profile, value_counts, value_shares
-from formcast.operators.stats import exact_quantiles
+from formcast.operators.stats import bucketed, exact_quantiles
 from formcast.plans.error_analysis import error_quartiles, error_tail_report, position_share_table
 from formcast.plans.features import out_players, team_injury_counts
 from formcast.plans import relevance
 from formcast.plans.relevance import correlation_matrix, digamma, mutual_information
+from formcast.session import publish
 from formcast.sources import csv_io
 
 
@@ -57,6 +58,40 @@ def test_dense_rank_masks_missing_averages(spark):
     assert {r.team: r.r for r in dfn.collect()} == {"A": 2, "B": 2, "C": 1, "D": None}
 
 
+def test_dense_rank_runs_on_across_slices(spark):
+    values = [0.2, 0.2, 0.7, 1.0, 1.5, 1.5, 7.25, None, None, 3.0]
+    df = spark.createDataFrame([(w, v) for w in (1, 2) for v in values], "week int, avg double")
+    distinct = sorted({v for v in values if v is not None})
+    for descending in (False, True):
+        order = distinct[::-1] if descending else distinct
+        got = weekly_dense_rank(df, ("week",), "avg", "r", descending).collect()
+        assert len(got) == len(df.collect())
+        assert all(r.r == (None if r.avg is None else order.index(r.avg) + 1) for r in got)
+
+
+def test_bucket_numbers_grow_with_the_value(spark):
+    df = spark.createDataFrame([(v,) for v in (None, -5.0, 0.0, 1.0, 2.5, math.inf, math.nan)], "x double")
+    got = [r.b for r in bucketed(df, ["x"], ["b"], [[2.0, 1.0, 1.0, math.inf]]).collect()]
+    assert got == [None, 0.0, 0.0, 1.0, 2.0, 2.0, 3.0]
+
+
+def test_publishing_keeps_what_another_run_published(spark, tmp_path):
+    for name in ("first", "second"):
+        spark.range(1).write.parquet(str(tmp_path / name))
+    target = str(tmp_path / "stored" / "table")
+    assert publish(spark, str(tmp_path / "first"), target) == target
+    assert publish(spark, str(tmp_path / "second"), target) == target
+    assert spark.read.parquet(target).count() == 1
+    assert (tmp_path / "second").exists() and not (tmp_path / "stored" / "table" / "second").exists()
+
+
+def test_holdout_split_keeps_features_where_they_lie(spark):
+    df = spark.range(100).selectExpr("id", "id % 3 segment", "id * 2.5 feature")
+    plan = holdout_split(df, ("segment",), ("id",))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "feature" in line]
+    assert "SortMergeJoin" not in plan
+
+
 def test_game_id_tokens_are_compared_whole(spark):
     df = spark.createDataFrame(
         [("2022_17_LA_LAC", "LA"), ("2022_17_LA_LAC", "LAC"), ("2021_01_GB_NO", "NO")], "g string, t string"
