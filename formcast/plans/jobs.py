@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from formcast import __version__
 from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
-from formcast.plans import audits, error_analysis, evaluation, feed_audits, matchups, relevance
+from formcast.plans import audits, error_analysis, evaluation, feed_audits, forecast, matchups, relevance
 from formcast.plans.features import FeatureJob
 from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
@@ -509,6 +509,36 @@ def position_points_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.position_points_allowed(Feeds.from_dir(spark, data_dir).weekly)
 
 
+def _pregame(spark: SparkSession, data_dir: str, season: int, week: int) -> DataFrame:
+    path = output_dir(spark, "pregame_features")
+    forecast.pregame_features(_job(spark, data_dir), season, week).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pregame_features(spark: SparkSession, data_dir: str, season: int | None = None, week: int | None = None) -> DataFrame:
+    """Model features of every listed skill player before a week is played, by default the latest regular one.
+
+    All features are written as a table under the checkpoint folder; the main ones are returned.
+    """
+    if season is None or week is None:
+        season, week = forecast.latest_week(_job(spark, data_dir).feeds.weekly)
+    return _pregame(spark, data_dir, season, week).select(
+        "season", "week", "player_id", "position", "game_id", "posteam", "opponent", "home", "depth_team",
+        "offense_rank", "defense_rank", "seasonavg_total_fantasy_points", "last4avg_total_fantasy_points",
+        "lastweek_total_fantasy_points", "n_players_out", "n_starters_out", "n_second_string_out",
+        "offensive_line_out", "qb_out",
+    )
+
+
+def forecast_week(spark: SparkSession, data_dir: str, season: int | None = None, week: int | None = None) -> DataFrame:
+    """Expected points of every listed skill player in a week not yet played, ranked within position."""
+    job = _job(spark, data_dir)
+    if season is None or week is None:
+        season, week = forecast.latest_week(job.feeds.weekly)
+    pregame = _pregame(spark, data_dir, season, week)
+    return forecast.forecast_points(spark, _features(spark, data_dir), pregame, job.feeds.players, season, week)
+
+
 # Error analysis ----------------------------------------------------------------
 
 
