@@ -311,9 +311,7 @@ class FeatureJob:
         the club totals are aggregated once for both ranks and the context.
         Exactly one row per club-game, so joining it never multiplies player
         rows: a club-week with several ranked rows, from repeated totals or
-        several game ids, takes the better (smaller) rank. The
-        ranked rows come out of windows partitioned by season and week,
-        which these reductions reuse.
+        several game ids, takes the better (smaller) rank.
         """
         keys = ["season", "week"]
         club_week = Window.partitionBy(*keys, "posteam")
