@@ -87,10 +87,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, learned from weak labels only, and whether it is worth keeping."""
+    """Every document's quality score, learned from weak labels only, and whether it is worth keeping.
+
+    Toxic words are learned from two thirds of the labelled documents.
+    """
     docs = read_table(spark, data_dir, "documents")
     scorer, _ = quality.fit(docs)
-    found = docs.select("doc_id", quality.quality_score(docs, scorer).alias("found"))
+    labels = read_table(spark, data_dir, "labels").filter(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
+    toxicity = quality.fit_toxicity(docs, labels)
+    found = docs.select("doc_id", quality.quality_score(docs, scorer, toxicity=toxicity).alias("found"))
     return found.select("doc_id", "found.*").withColumn("keep", (F.col("score") >= 0.5) & ~F.col("abusive"))
 
 

@@ -5,12 +5,19 @@ over the counts of all vote patterns estimates how often each labeller is right,
 gives every pattern a posterior probability of good text. A logistic scorer over hashed
 byte trigrams learns these posteriors from a bounded sample and then scores every text.
 
-Defined results: a text that is NULL or has no words scores 0. When all labellers abstain
+Toxic texts can be well written, so they are told apart by their words. Each word, hashed,
+counts as a labeller that may mark a text as toxic. Expectation-maximisation over labelled
+texts finds how likely each does: it shares every toxic text out among its words, and each
+word learns from its posterior shares. Words of any language are learned this way; a short
+list of English insults also works where nothing is labelled.
+
+Defined results: a text that is NULL or has no words scores 0 and is not toxic. When all labellers abstain
 everywhere, or there is nothing to learn from, every other text scores the prior.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +30,8 @@ ABSTAIN, BAD, GOOD = 0, 1, 2
 FEATURE_BITS = 16
 TRAINING_TEXTS = 8000
 TRAINERS = 8
+WORD_BITS = 20
+TOXICITY_TEXTS = 12_000
 # Insults that mark abusive text.
 INSULTS = frozenset(
     b"clown disgusting dumb fool idiot idiots imbecile jerk loser losers moron morons pathetic scum stupid trash worthless".split()
@@ -162,18 +171,82 @@ def fit(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS) -> tupl
     return Scorer(n @ weights / n.sum(), float(n @ [p["bias"] for p in parts] / n.sum())), posterior
 
 
+def distinct_words(text: str | None) -> set[bytes]:
+    """The words of a text in lower case, without punctuation around them."""
+    return {w.strip(EDGES) for w in set((text or "").lower().encode("utf-8", "surrogatepass").split())}
+
+
 def is_abusive(text: str | None) -> bool:
-    """Whether a text holds an insult; well-written texts can."""
-    words = set((text or "").encode("utf-8", "surrogatepass").lower().split())
-    return any(w.strip(EDGES) in INSULTS for w in words)
+    """Whether a text holds a listed insult; well-written texts can."""
+    return not INSULTS.isdisjoint(distinct_words(text))
+
+
+def word_buckets(words: set[bytes]) -> np.ndarray:
+    """The distinct hash buckets of words."""
+    return np.unique(np.fromiter((zlib.crc32(w) for w in words), np.uint32, len(words)) >> np.uint32(32 - WORD_BITS))
+
+
+@dataclass
+class ToxicityScorer:
+    """Per word bucket, the logarithm of the chance that the word does not make a text toxic."""
+
+    log_clean: np.ndarray
+
+    def is_toxic(self, text: str | None) -> bool:
+        """Whether a text holds a listed insult or its words make it more likely toxic than not."""
+        words = distinct_words(text)
+        return not INSULTS.isdisjoint(words) or bool(self.log_clean[word_buckets(words)].sum() < np.log(0.5))
+
 
+def word_toxicity(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 50) -> ToxicityScorer:
+    """Learn from the word buckets of each text and whether it is toxic (0 or 1).
 
-def quality_score(df: DataFrame, scorer: Scorer, text: str = "text") -> Column:
-    """A struct column ``(score double, abusive boolean)``: the probability of good text, and whether it insults."""
-    shared = df.sparkSession.sparkContext.broadcast(scorer)
+    A text is toxic when at least one of its words makes it so. A word that clean texts
+    hold too, or that only comes along with a better explanation, ends near zero.
+    """
+    if not len(texts):
+        return ToxicityScorer(np.zeros(1 << WORD_BITS))
+    bucket, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    used, bucket = np.unique(bucket, return_inverse=True)
+    # One unseen clean text more for each word keeps rare words from being sure.
+    n = np.bincount(bucket, minlength=len(used)) + 1
+    chance = np.bincount(bucket, toxic[row], len(used)) / n
+    for _ in range(rounds):
+        explained = 1 - np.exp(np.bincount(row, np.log1p(-chance)[bucket], len(texts)))
+        share = toxic / np.maximum(explained, 1e-9)
+        chance = np.minimum(chance * np.bincount(bucket, share[row], len(used)) / n, 0.999)
+    log_clean = np.zeros(1 << WORD_BITS)
+    log_clean[used] = np.log1p(-chance)
+    return ToxicityScorer(log_clean)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TOXICITY_TEXTS) -> ToxicityScorer:
+    """Learn toxic words from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, from about ``most`` labelled texts."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["name", "toxic"]].assign(words=[word_buckets(distinct_words(t)).tobytes() for t in batch["text"]])
+
+    rows = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).dropna()
+    place = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000))
+    drawn = rows.filter(place < round(1_000_000 * min(1.0, most / max(1, rows.count()))))
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id").select(F.xxhash64("text").alias("name"), "toxic", "text")
+    found = texts.mapInPandas(hashed, "name long, toxic double, words binary").toPandas()
+    # Copies of a text count once, as toxic if one of them is.
+    found = found.sort_values(["name", "toxic"]).drop_duplicates("name", keep="last")
+    return word_toxicity([np.frombuffer(w, np.uint32) for w in found["words"]], found["toxic"].to_numpy(float))
+
+
+def quality_score(df: DataFrame, scorer: Scorer, text: str = "text", toxicity: ToxicityScorer | None = None) -> Column:
+    """A struct column ``(score double, abusive boolean)``: the probability of good text, and whether it is toxic.
+
+    Without ``toxicity`` only the listed insults count.
+    """
+    shared = df.sparkSession.sparkContext.broadcast((scorer, toxicity.is_toxic if toxicity else is_abusive))
 
     @F.pandas_udf("score double, abusive boolean")
     def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"score": [shared.value.score(t) for t in texts], "abusive": [is_abusive(t) for t in texts]})
+        scorer, is_toxic = shared.value
+        return pd.DataFrame({"score": [scorer.score(t) for t in texts], "abusive": [is_toxic(t) for t in texts]})
 
     return score(F.col(text))
