@@ -150,6 +150,16 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing:
     return LanguageModel(languages, np.log(texts / texts.sum()) if len(languages) else texts, log_prob.astype(np.float32))
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text holds a letter; false for NULL."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(letter_codes([t or ""])[0].any()) for t in texts])
+
+    return found(F.col(text))
+
+
 def predicted_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     """A struct column ``(lang string, score double)`` for the texts of ``df``."""
     shared = df.sparkSession.sparkContext.broadcast(model)
