@@ -7,8 +7,10 @@ shingles decides. Each line of a band is first compared with one representative,
 connects tight groups in linear work; only bands that still hold several groups compare
 lines across those groups. Union-find joins the links, and each component keeps its first line.
 
+Every row is its own document, also when rows share a document id.
+
 Defined results: blank lines always stay and count as no line. The first line is the one with the
-smallest document id, then the smallest line number. A NULL text stays NULL; a text whose
+smallest document id, then the row read first, then the smallest line number. A NULL text stays NULL; a text whose
 every line goes becomes empty. A line shorter than a shingle is one shingle.
 """
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.components import connected_components
-from formcast.llm.tables import sized, stored
+from formcast.llm.tables import sized, stored, with_row_key
 
 SHINGLE = 8  # characters, as UTF-8: a shingle is one 64-bit number
 SIMILARITY = 0.8
@@ -90,14 +92,14 @@ def band_hashes(lines: list[str]) -> np.ndarray:
 
 
 def signed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id, line_no, key`` of every line that is not blank; ``bands`` with the first of equal ones in a batch."""
+    """``doc_id, row, line_no, key`` of every line that is not blank; ``bands`` with the first of equal ones in a batch."""
     for batch in batches:
         rows, first, size = [], {}, 0
-        for doc, text in zip(batch["doc_id"], batch["text"]):
+        for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
             for number, line in enumerate((text or "").split("\n")):
                 if line := normal(line):
                     key = line_key(line)
-                    rows.append((doc, number, key, key not in first))
+                    rows.append((doc, row, number, key, key not in first))
                     if key not in first:
                         first[key] = line
                         size += len(line)
@@ -111,7 +113,7 @@ def signed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def with_bands(rows: list[tuple], lines: list[str]) -> pd.DataFrame:
     bands = iter(band_hashes(lines))
     found = [next(bands) if new else None for *_, new in rows]
-    return pd.DataFrame([r[:3] for r in rows], columns=["doc_id", "line_no", "key"]).assign(bands=found)
+    return pd.DataFrame([r[:4] for r in rows], columns=["doc_id", "row", "line_no", "key"]).assign(bands=found)
 
 
 def collisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,22 +140,22 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def candidate_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``(key, text)``: the normal lines at ``places(doc_id, line_no)``."""
+    """``(key, text)``: the normal lines at ``places(row, line_no)``."""
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = [normal(text.split("\n")[i]) for text, numbers in zip(batch["text"], batch["numbers"]) for i in numbers]
             yield pd.DataFrame({"key": [line_key(line) for line in lines], "text": lines})
 
-    wanted = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")), "wanted-lines")
-    return docs.join(sized(wanted), "doc_id").select("text", "numbers").mapInPandas(pick, "key long, text string")
+    wanted = stored(places.groupBy("row").agg(F.collect_set("line_no").alias("numbers")), "wanted-lines")
+    return docs.join(sized(wanted), "row").select("text", "numbers").mapInPandas(pick, "key long, text string")
 
 
 def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``(node, component)`` for the keys of lines that have a similar, unequal line."""
     bands = lines.filter("bands is not null").select(F.explode("bands").alias("band"), "key")
     shared = stored(bands.repartition("band").mapInPandas(collisions, "band long, key long, head long"), "line-bands")
-    places = lines.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("p"))
+    places = lines.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min(F.struct("doc_id", "row", "line_no")).alias("p"))
     texts = stored(candidate_texts(docs, places.select("p.*")).distinct(), "line-texts")
 
     first = stored(shared.filter("key != head").selectExpr("key a", "head b").distinct(), "line-pairs")
@@ -177,17 +179,17 @@ def without_repeated_lines(
 
     The columns ``carry`` of the input follow unchanged.
     """
-    docs = rows.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    carried = rows.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(F.lit(0), *carry).alias("carried"))
-    lines = stored(docs.mapInPandas(signed_lines, "doc_id long, line_no int, key long, bands array<long>"), "lines")
-    place = F.struct("doc_id", "line_no")
+    carried = with_row_key(rows.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct(F.lit(0), *carry).alias("carried")))
+    docs = carried.select("doc_id", "row", "text")
+    lines = stored(docs.mapInPandas(signed_lines, "doc_id long, row long, line_no int, key long, bands array<long>"), "lines")
+    place = F.struct("doc_id", "row", "line_no")
     keys = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     keys = keys.join(line_components(docs, lines), F.col("key") == F.col("node"), "left")
     keys = stored(keys.filter("n > 1 or component is not null").select("key", "first", "component"), "repeated-lines")
     keepers = keys.filter("component is not null").groupBy("component").agg(F.min("first").alias("keeper"))
     keys = keys.join(keepers, "component", "left").select("key", F.coalesce("keeper", "first").alias("keeper"))
     dropped = lines.join(keys, "key").filter(place != F.col("keeper"))
-    dropped = stored(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
+    dropped = stored(dropped.groupBy("row").agg(F.collect_set("line_no").alias("dropped")), "dropped-lines")
 
     @F.pandas_udf("text string, n_lines long")
     def kept(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
@@ -199,7 +201,7 @@ def without_repeated_lines(
             rows.append((stay, sum(1 for p in parts if normal(p))))
         return pd.DataFrame(rows, columns=["text", "n_lines"])
 
-    found = carried.join(sized(dropped), "doc_id", "left")
+    found = carried.join(sized(dropped), "row", "left")
     found = found.select("doc_id", kept("text", "dropped").alias("kept"), "dropped", "carried")
     n_dropped = F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")
     return found.select("doc_id", "kept.*", n_dropped, *(f"carried.{name}" for name in carry))

@@ -25,6 +25,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a column ``row`` that differs on every row; equal rows are told apart by it."""
+    return stored(df.withColumn("row", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def sized(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """A stored, narrow table, marked for broadcast only if it has few rows; else joins shuffle it."""
     return F.broadcast(table) if table.count() <= most_rows else table
