@@ -32,6 +32,7 @@ VERSION = b"WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_START = b"\x1f\x8b\x08"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_LINE, HEADER_END = re.compile(rb"WARC/1\.[01]\r\n"), re.compile(rb"\r\n\r\n")
 FEED = 1 << 16
 NO_GAP = ""
 RECORDS = (
@@ -112,15 +113,14 @@ def inflate(data: memoryview, start: int) -> tuple[bytes, int]:
 
 def parse(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int]:
     """Fields, block and end of the uncompressed record at ``start``; fails if a check does."""
-    head = bytes(data[start : start + FEED])
-    size = head.find(b"\r\n\r\n")
-    if not re.match(rb"WARC/1\.[01]\r\n", head) or size < 0:
+    end = HEADER_END.search(data, start) if VERSION_LINE.match(data, start) else None
+    if end is None:
         raise ValueError("no record header")
-    lines = head[:size].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = bytes(data[start : end.start()]).decode("utf-8", "replace").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
-    first = start + size + 4
+    first = end.end()
     stop = first + int(fields["content-length"])
     block = bytes(data[first:stop])
     if bytes(data[stop : stop + 4]) != b"\r\n\r\n":
