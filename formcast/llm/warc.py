@@ -6,7 +6,8 @@ Each record is one gzip member. A page whose payload another page holds too is a
 The reader checks every record: the gzip checksum, the header, the stated length and the
 block digest. When a check fails it searches on for the next gzip member or version line
 that starts a sound record, goes on from there, and reports the bytes in between as a
-quarantined gap.
+quarantined gap. A member that holds several records is searched in the same way; its
+records and gaps all have the place of the member.
 
 Defined results: a NULL payload is an empty one; a NULL or blank address is replaced by the
 record's own id; an empty file has no records and no gaps.
@@ -20,7 +21,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ GZIP_START = b"\x1f\x8b\x08"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 VERSION_LINE, HEADER_END = re.compile(rb"WARC/1\.[01]\r\n"), re.compile(rb"\r\n\r\n")
 FEED = 1 << 16
+BATCH = 1 << 23  # bytes of blocks handed on at once
 NO_GAP = ""
 RECORDS = (
     "path string, start long, size long, problem string, record_id string, record_type string, target string, "
@@ -131,26 +133,27 @@ def parse(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes,
     return fields, block, stop + 4
 
 
-def read_record(data: memoryview, start: int) -> Record:
-    """The sound record or padding at ``start``; fails if there is none."""
-    if bytes(data[start : start + 3]) != GZIP_START:
+def read_records(data: memoryview, start: int, packed: bool) -> tuple[list[Record], int]:
+    """The record at ``start``, or all of a gzip member (none if it is padding), and where they end; fails if none is sound."""
+    if not packed or bytes(data[start : start + 3]) != GZIP_START:
         fields, block, stop = parse(data, start)
-        return Record(start, stop, fields=fields, block=block)
+        return [Record(start, stop, fields=fields, block=block)], stop
     content, stop = inflate(data, start)
-    if not content:
-        return Record(start, stop)
-    fields, block, size = parse(content, 0)
-    if size != len(content):
-        raise ValueError("gzip member holds more than a record")
-    return Record(start, stop, fields=fields, block=block)
+    found = [replace(record, start=start, stop=stop) for record in salvage(content, packed=False)]
+    if found and all(record.problem for record in found):
+        raise ValueError(found[0].problem)
+    return found, stop
 
 
-def salvage(content: bytes) -> Iterator[Record]:
-    """All sound records of an archive in order, and a gap for each run of bytes between them."""
+def salvage(content: bytes, packed: bool = True) -> Iterator[Record]:
+    """All sound records of an archive in order, and a gap for each run of bytes between them.
+
+    Gzip members are opened only if ``packed``, so none is opened inside another.
+    """
     data, at, gap, problem = memoryview(content), 0, None, NO_GAP
     while at < len(data):
         try:
-            record = read_record(data, at)
+            records, stop = read_records(data, at, packed)
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -160,9 +163,8 @@ def salvage(content: bytes) -> Iterator[Record]:
         if gap is not None:
             yield Record(gap, at, problem)
             gap = None
-        if record.fields:
-            yield record
-        at = record.stop
+        yield from records
+        at = stop
     if gap is not None:
         yield Record(gap, len(data), problem)
 
@@ -174,11 +176,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     full payload and ``payload_digest`` its SHA-1 in base 32.
     """
 
+    columns = [c.split()[0] for c in RECORDS.split(", ")]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                rows = [(name, *described(record)) for record in salvage(content)]
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
+                rows, size = [], 0
+                for record in salvage(content):
+                    rows.append((name, *described(record)))
+                    size += len(record.block)
+                    if size > BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+                yield pd.DataFrame(rows, columns=columns)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(read, RECORDS)
 
