@@ -7,6 +7,9 @@ shingles decides. Each line of a band is first compared with one representative,
 connects tight groups in linear work; only bands that still hold several groups compare
 lines across those groups. Union-find joins the links, and each component keeps its first line.
 
+Shingles of eight bytes are strict on short lines: one changed letter inside a line of fewer
+than 79 bytes already puts it below the threshold, and both lines stay.
+
 Every row is its own document, also when rows share a document id.
 
 Defined results: blank lines always stay and count as no line. The first line is the one with the
