@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm import ann, decontamination, language_id, language_model, line_dedup, packing, personal_data, quality, simhash, warc
+from formcast.llm import (
+    ann,
+    decontamination,
+    language_id,
+    language_model,
+    license_scan,
+    line_dedup,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    warc,
+    whitening,
+)
 from formcast.llm.tables import read_table
 
 
@@ -110,3 +123,31 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     found = language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licences whose names or notices it holds, and where the names stand.
+
+    ``score`` is the greatest share of a notice's words found in one place, or 0.
+    """
+    found = license_scan.license_matches(read_table(spark, data_dir, "documents"))
+    places = F.flatten(F.transform("matches", lambda m: m["places"]))
+
+    def labels(matches: str | Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(F.filter("matches", lambda m: m["phrase"])).alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading axes of all distinct ones, scaled to variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=4)
