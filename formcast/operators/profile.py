@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from formcast.operators.stats import exact_quantiles
+from formcast.operators.stats import column_summaries, quantile_values
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -44,41 +44,22 @@ def null_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric column.
 
-    Statistics are over non-NULL cells. Moments and extremes come from one
-    aggregate; quartiles interpolate linearly at ``p * (count - 1)`` and come
-    from ``exact_quantiles``, which never holds a whole column in one task.
+    Statistics are over non-NULL cells; a column without any has count 0 and NULL elsewhere. Quartiles
+    interpolate linearly at ``p * (count - 1)``. One scan gives the counts, moments and extremes of all
+    columns, and the quartiles narrow down from those extremes (see ``formcast.operators.stats``).
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    aggs: list[Column] = []
-    for i, c in enumerate(columns):
-        v = F.col(f"`{c}`").cast("double")
-        aggs += [
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    summary = df.agg(*aggs)
-    rows = _stack(
-        [
-            (F.lit(c), F.col(f"mean{i}"), F.col(f"std{i}"), F.col(f"min{i}"), F.col(f"max{i}"))
-            for i, c in enumerate(columns)
-        ],
-        ["column", "mean", "std", "min", "max"],
-    )
-    moments = summary.select(F.inline(rows))
-    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
-    return moments.join(F.broadcast(quartiles), "column").select(
-        "column",
-        F.col("n").alias("count"),
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q75"),
-        "max",
-    )
+    summaries = column_summaries(df, columns)
+    quartiles = quantile_values(df, columns, [0.25, 0.5, 0.75], summaries)
+    rows = []
+    for i, column in enumerate(columns):
+        if i in summaries:
+            s = summaries[i]
+            rows.append((column, s["n"], s["mean"], s["std"], s["min"], *quartiles[i], s["max"]))
+        else:
+            rows.append((column, 0, *[None] * 7))
+    schema = "column string, count bigint, mean double, std double, min double, q25 double, median double, q75 double, max double"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def duplicate_rows(df: DataFrame, most_broadcast: int = 1_000_000) -> DataFrame:

@@ -16,6 +16,7 @@ from formcast.functions.lookback import prior_expanding_mean, prior_trailing_mea
 from formcast.operators.lookback import weekly_dense_rank
 from formcast.operators.modeling import holdout_split
 from formcast.operators.profile import duplicate_rows, null_profile, value_counts, value_shares
+from formcast.operators import stats
 from formcast.operators.stats import bucketed, exact_quantiles
 from formcast.plans.error_analysis import error_quartiles, error_tail_report, position_share_table
 from formcast.plans.features import out_players, team_injury_counts
@@ -157,6 +158,32 @@ def test_exact_quantiles_match_numpy(spark, seed):
         assert np.allclose(got[col][1], np.quantile(pdf[col], probs), rtol=0, atol=1e-12)
 
 
+def test_exact_quantiles_narrow_down_hard_columns(spark, monkeypatch):
+    monkeypatch.setattr(stats, "FEW", 5)
+    monkeypatch.setattr(stats, "CELLS", 4)
+    rng = np.random.default_rng(2)
+    n = 400
+    columns = {
+        "outlier": np.append(rng.normal(size=n - 2), [1e300, -1e-300]),
+        "powers": 2.0 ** -rng.integers(0, 1070, n),
+        "infinite": np.append(rng.normal(size=n - 150), [math.inf] * 100 + [-math.inf] * 50),
+        "same": np.full(n, -3.5),
+        "whole": rng.integers(-3, 3, n).astype(float),
+        "undefined": np.append(rng.normal(size=n - 120), [math.nan] * 120),
+    }
+    rows = [(*map(float, row), None) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*columns, "empty"]))
+    probs = [0.0, 0.2, 0.5, 0.61, 1.0]
+    got = {r.column: r.q for r in exact_quantiles(df, df.columns, probs).collect()}
+    assert got.pop("empty") == [None] * len(probs)
+    for name, q in got.items():
+        ordered = np.sort(columns[name])  # NaN last
+        for p, value in zip(probs, q):
+            low, high = ordered[math.floor(p * (n - 1))], ordered[math.ceil(p * (n - 1))]
+            expected = low if low == high else low + (high - low) * (p * (n - 1) % 1)
+            assert value == pytest.approx(expected, rel=1e-12, abs=0, nan_ok=True), (name, p)
+
+
 def test_quartiles_and_tails_of_errors_one_to_eight(spark):
     rows = [(f"p{i}", 2021, 5, float(i), 0.0, float(i), "x", "QB" if i <= 4 else "WR") for i in range(1, 9)]
     labelled = spark.createDataFrame(
