@@ -59,3 +59,19 @@ def weekly_dense_rank(
     slices = slices.select(*period, "_slice", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
     ranked = rows.withColumn("_inside", inside).join(slices, [*period, "_slice"], "left")
     return ranked.select(*df.columns, (F.col("_inside") + F.col("_ahead")).cast("int").alias(name))
+
+
+def mean_rank(df: DataFrame, period: Sequence[str], value: str, name: str, width: float = 1.0) -> DataFrame:
+    """Rank of ``value`` within each period, smallest first; equal values share the mean of their ranks.
+
+    Only distinct values with their row counts are ordered, in slices ``width`` wide as in ``weekly_dense_rank``.
+    """
+    counts = df.groupBy(*period, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_slice", F.floor(F.col(value) / width))
+    earlier = [Window.unboundedPreceding, -1]
+    inside = F.sum("_n").over(Window.partitionBy(*period, "_slice").orderBy(value).rowsBetween(*earlier))
+    slices = counts.groupBy(*period, "_slice").agg(F.sum("_n").alias("_rows"))
+    ahead = F.sum("_rows").over(Window.partitionBy(*period).orderBy("_slice").rowsBetween(*earlier))
+    slices = slices.select(*period, "_slice", F.coalesce(ahead, F.lit(0)).alias("_ahead"))
+    smaller = F.col("_ahead") + F.coalesce("_inside", F.lit(0))
+    ranks = counts.withColumn("_inside", inside).join(slices, [*period, "_slice"])
+    return df.join(ranks.select(*period, value, (smaller + (F.col("_n") + 1) / 2).alias(name)), [*period, value])

@@ -334,6 +334,10 @@ class FeatureJob:
     def player_rows(self) -> DataFrame:
         return player_game_rows(self.feeds.weekly)
 
+    def with_lookback(self, rows: DataFrame) -> DataFrame:
+        """Player rows with the 48 look-back columns appended."""
+        return rows.select("*", *player_lookback_columns())
+
     @cached_property
     def player_lookback(self) -> DataFrame:
         """Player rows with all 48 look-back columns."""
@@ -401,8 +405,7 @@ class FeatureJob:
             .join(names, "player_id", "left")
             .join(slots, "player_id", "left")
         )
-        windowed = rows.select("*", *player_lookback_columns())
-        exploded = windowed.select(
+        exploded = self.with_lookback(rows).select(
             "*",
             F.explode_outer(_week_slots()).alias("depth_team"),
         ).withColumn("full_name", F.coalesce("full_name", "display_name"))

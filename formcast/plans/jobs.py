@@ -23,12 +23,20 @@ from pyspark.sql import functions as F
 from formcast import __version__
 from formcast.operators.modeling import category_codes, rmse
 from formcast.operators.profile import value_shares
-from formcast.plans import audits, error_analysis, evaluation, feed_audits, forecast, matchups, relevance
+from formcast.operators.resampling import rmse_difference_interval
+from formcast.plans import audits, error_analysis, evaluation, feed_audits, forecast, matchups, refresh, relevance, rolling, usage, validation
 from formcast.plans.features import FeatureJob
 from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
-from formcast.sources.feeds import Feeds
-from formcast.sources.schemas import LOOKBACK_COLUMNS, SEGMENT_CATEGORICALS
+from formcast.sources.feeds import Feeds, table_path
+from formcast.sources.schemas import LOOKBACK_COLUMNS, SEASONS, SEGMENT_CATEGORICALS
+
+# The feature columns that the table jobs return; all 83 are written.
+_MAIN_FEATURES = (
+    "season", "posteam", "offense_rank", "opponent", "defense_rank", "week", "game_id", "home",
+    "player_id", "full_name", "position", "total_fantasy_points", "seasonavg_total_fantasy_points",
+    "depth_team", "n_players_out", "n_starters_out", "n_second_string_out", "offensive_line_out", "qb_out",
+)
 
 # Player id used by the single-player history job.
 EXAMPLE_PLAYER_ID = "00-0000008"
@@ -47,9 +55,10 @@ _FEEDS = ("weekly_stats", "depth_charts", "injuries", "players")
 def _source_digest() -> str:
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1(__version__.encode())
-    for root, _, files in sorted(os.walk(package)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(root, name), "rb") as fh:
+    for part in ("functions", "operators", "plans", "sources"):
+        folder = os.path.join(package, part)
+        for name in sorted(f for f in os.listdir(folder) if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as fh:
                 digest.update(fh.read())
     return digest.hexdigest()[:12]
 
@@ -112,6 +121,12 @@ def points_by_game_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.points_by_status(feeds.weekly, feeds.injuries)
 
 
+def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each feed break each rule; failing rows and clean feeds are written under the checkpoint folder."""
+    feeds = {name: spark.read.parquet(table_path(data_dir, name)) for name in _FEEDS}
+    return validation.validate(spark, feeds)[0]
+
+
 def latest_injury_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last modified injury report per player, club and week, with the number of reports."""
     return feed_audits.latest_injury_reports(Feeds.from_dir(spark, data_dir).injuries)
@@ -230,6 +245,22 @@ def nameless_players_in_directory(spark: SparkSession, data_dir: str) -> DataFra
     return _job(spark, data_dir).nameless_players_in_directory
 
 
+def player_usage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's share of the club's targets and rushes, in the game and before it."""
+    return usage.usage_shares(Feeds.from_dir(spark, data_dir).weekly)
+
+
+def season_points_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals of every player beside the feed's expected points, ranked within position."""
+    return usage.points_over_expected(Feeds.from_dir(spark, data_dir).weekly)
+
+
+def points_when_starter_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points against the players' own form, with and without another starter of their position out."""
+    job = _job(spark, data_dir)
+    return usage.points_beside_starters(job.feeds.weekly, job.out_players, job.offensive_depth_chart)
+
+
 # The feature table ---------------------------------------------------------
 
 
@@ -240,11 +271,25 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared checkpoint folder (see ``_stored``); later calls, and every
     audit, profile and model job, read that written table.
     """
-    return _features(spark, data_dir).select(
-        "season", "posteam", "offense_rank", "opponent", "defense_rank", "week", "game_id", "home",
-        "player_id", "full_name", "position", "total_fantasy_points", "seasonavg_total_fantasy_points",
-        "depth_team", "n_players_out", "n_starters_out", "n_second_string_out", "offensive_line_out", "qb_out",
-    )
+    return _features(spark, data_dir).select(*_MAIN_FEATURES)
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str, season: int | None = None, week: int | None = None) -> DataFrame:
+    """Add one week, by default the latest regular one, to the kept feature table of ``data_dir``; returns its rows.
+
+    The kept table lies under the shared checkpoint folder, one for each data folder and library
+    source, and outlives changes of the feeds: only the given week is read again.
+    """
+    feeds = Feeds.from_dir(spark, data_dir)
+    if season is None or week is None:
+        season, week = forecast.latest_week(feeds.weekly)
+    return kept_features(spark, data_dir).refresh(feeds, (season, week)).select(*_MAIN_FEATURES)
+
+
+def kept_features(spark: SparkSession, data_dir: str) -> refresh.StoredFeatures:
+    """The feature table that weekly refreshes of ``data_dir`` keep."""
+    key = hashlib.sha1(f"{data_dir}|{_source_digest()}".encode()).hexdigest()[:20]
+    return refresh.StoredFeatures(spark, os.path.join(checkpoint_dir(spark), "formcast", "weekly", key))
 
 
 def export_feature_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,6 +544,52 @@ def pooled_error_tail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_analysis.predictor_tail_report(pooled_labelled_errors(spark, data_dir))
 
 
+def pooled_best_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five held-out predictions of the pooled model that came closest to the points scored."""
+    return error_analysis.best_predictions(pooled_labelled_errors(spark, data_dir))
+
+
+def pooled_position_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position mix of the best and worst predictions, one column per position."""
+    return error_analysis.position_share_table(pooled_error_tail_report(spark, data_dir), ("predictor", "population"))
+
+
+def model_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pooled model's error lies from that of the expected points, with a 95 % interval over players."""
+    rows = pooled_labelled_errors(spark, data_dir).where(F.col("expected_error").isNotNull())
+    found = rmse_difference_interval(rows, "player_id", "position", "absolute_error", "expected_error")
+    return found.withColumnsRenamed({"n_entities": "n_players", "first_rmse": "model_rmse", "second_rmse": "expected_rmse"})
+
+
+def _rolling_result(spark: SparkSession, data_dir: str) -> rolling.RollingResult:
+    job = rolling.RollingOrigin(spark, _features(spark, data_dir))
+    target = _stored(spark, data_dir, "rolling", job.params)
+    if not path_exists(spark, target):
+        target = publish(spark, job.run().base, target)
+    return rolling.RollingResult(target)
+
+
+def rolling_origin_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of every season but the first, each by a model of the seasons before it."""
+    return spark.read.parquet(_rolling_result(spark, data_dir).predictions_path)
+
+
+def rolling_origin_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of the error reduction in the model of each forecast season."""
+    importances = spark.read.parquet(_rolling_result(spark, data_dir).importances_path)
+    return rolling.importance_by_season(importances, SEASONS[1:])
+
+
+def weekly_rank_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the season-ahead forecasts order the players of a position each week."""
+    return rolling.weekly_rank_accuracy(rolling_origin_predictions(spark, data_dir))
+
+
+def tune_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the pooled model compared on past seasons, and the choice tested on the latest."""
+    return rolling.tune(spark, _features(spark, data_dir))
+
+
 def season_ahead_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of past seasons forecasts the latest one."""
     return evaluation.season_ahead(spark, _features(spark, data_dir))

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from formcast.plans import evaluation_sql, feed_audits_sql, features_sql, jobs, matchups_sql
+from formcast.plans import evaluation_sql, feed_audits_sql, features_sql, jobs, matchups_sql, usage_sql
 from tests.compare import assert_same_rows, duck
 
 QUERIES = [
@@ -97,5 +97,11 @@ def test_feed_audits_match_reference_sql(spark, folder, name):
     assert_same_rows(getattr(jobs, name)(spark, folder), con, sql)
 
 
+@pytest.mark.parametrize("name", ["player_usage_shares", "season_points_over_expected", "points_when_starter_out"])
+def test_player_roles_match_reference_sql(spark, folder, name):
+    con = duck(folder)
+    assert_same_rows(getattr(jobs, name)(spark, folder), con, getattr(usage_sql, f"{name.upper()}_SQL"))
+
+
 def test_points_allowed_match_reference_sql(spark, folder):
     assert_same_rows(jobs.position_points_allowed(spark, folder), duck(folder), matchups_sql.POSITION_POINTS_ALLOWED_SQL)
