@@ -293,11 +293,13 @@ def kept_features(spark: SparkSession, data_dir: str) -> refresh.StoredFeatures:
 
 
 def export_feature_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feature table as headed CSV (missing as NA) and read it back."""
-    path = output_dir(spark, "feature_table_csv")
-    features = _features(spark, data_dir)
-    csv_io.write_csv(features, path)
-    back = csv_io.read_csv(spark, path, features.schema)
+    """Write the feature table as headed CSV (missing as NA), once per feed contents, and read it back."""
+    features, target = _features(spark, data_dir), _stored(spark, data_dir, "feature_table_csv", ())
+    if not path_exists(spark, target):
+        path = output_dir(spark, "feature_table_csv")
+        csv_io.write_csv(features, path)
+        target = publish(spark, path, target)
+    back = csv_io.read_csv(spark, target, features.schema)
     return back.select(
         "season", "week", "game_id", "posteam", "opponent", "player_id", "full_name", "position",
         "depth_team", "offense_rank", "n_players_out", "total_fantasy_points", "seasonavg_total_fantasy_points",

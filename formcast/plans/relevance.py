@@ -4,8 +4,7 @@ The feature rows are the pooled model's eligible rows; the numeric
 features (home flag, 48 look-back columns, five injury counts) and the
 points label are read with NULL as 0.
 
-``correlation_matrix`` takes the means in one scan and sums the products of
-centred values per partition in a second one.
+``correlation_matrix`` runs inside the JVM, without Python workers.
 
 ``mutual_information`` estimates, for each feature taken as discrete and
 the continuous label, the nearest-neighbour mutual information of Ross
@@ -30,8 +29,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -64,55 +63,19 @@ def relevance_rows(features: DataFrame, numeric: Sequence[str] = POOLED_NUMERIC)
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` (NULL when either is constant).
 
-    Two passes. The first is one aggregate of counts, means and extremes.
-    The second centres every row on those means and, per partition, adds
-    up the centred cross products with NumPy (an Arrow batch at a time);
-    the per-partition sums are added by a grouped aggregate keyed by matrix
-    cell, so only the p x p sums, never rows, reach the driver. Centring
-    first keeps the sums free of cancellation; a column whose minimum
-    equals its maximum is constant and gets NULL.
+    One scan finds the columns that vary. Spark's correlation then centres their rows and adds up the cross products
+    inside the JVM, and only the p x p sums reach the driver.
     """
     columns = list(columns)
-    p = len(columns)
-    first = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(columns)],
-        *[(F.min(c) == F.max(c)).alias(f"flat{i}") for i, c in enumerate(columns)],
-    ).first()
-    n = first["n"]
-    means = np.array([first[f"mean{i}"] or 0.0 for i in range(p)], dtype=float)
-    flat = [bool(first[f"flat{i}"]) if first[f"flat{i}"] is not None else True for i in range(p)]
-
-    def partial_sums(batches):
-        cross = np.zeros((p, p))
-        total = np.zeros(p)
-        for batch in batches:
-            centred = batch[columns].to_numpy(dtype=float) - means
-            cross += centred.T @ centred
-            total += centred.sum(axis=0)
-        cells = np.concatenate([cross.ravel(), total])
-        yield pd.DataFrame({"cell": np.arange(cells.size, dtype=np.int64), "value": cells})
-
-    sums = (
-        rows.select(*columns)
-        .mapInPandas(partial_sums, "cell long, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .collect()
-    )
-    cells = np.zeros(p * p + p)
-    for r in sums:
-        cells[r["cell"]] = r["value"]
-    cross, total = cells[: p * p].reshape(p, p), cells[p * p :]
-    cov = cross - np.outer(total, total) / max(n, 1)
-    result = []
-    for i in range(p):
-        for j in range(p):
-            value = None
-            if n >= 2 and not flat[i] and not flat[j]:
-                value = 1.0 if i == j else float(cov[i, j] / np.sqrt(cov[i, i] * cov[j, j]))
-            result.append((columns[i], columns[j], value))
-    return rows.sparkSession.createDataFrame(result, "feature_a string, feature_b string, corr double")
+    extremes = rows.agg(F.count(F.lit(1)), *[F.min(c) < F.max(c) for c in columns]).first()
+    varied = [c for c, differs in zip(columns, extremes[1:]) if differs]
+    found = {}
+    if varied:
+        vectors = VectorAssembler(inputCols=varied, outputCol="_vector").transform(rows.select(*varied))
+        matrix = Correlation.corr(vectors, "_vector").first()[0].toArray()
+        found = {(a, b): 1.0 if a == b else float(matrix[i, j]) for i, a in enumerate(varied) for j, b in enumerate(varied)}
+    pairs = [(a, b, found.get((a, b))) for a in columns for b in columns]
+    return rows.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, corr double")
 
 
 def digamma(x: Column) -> Column:

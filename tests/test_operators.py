@@ -210,6 +210,15 @@ def test_correlation_of_columns_with_constant(spark):
     assert got[("x", "c")] is None and got[("c", "c")] is None and got[("x", "x")] == 1.0
 
 
+def test_correlation_of_large_values_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(500, 5)) @ rng.normal(size=(5, 5)) + 1e7  # far from zero, where plain sums lose digits
+    df = spark.createDataFrame([tuple(map(float, r)) for r in data], "a double, b double, c double, d double, e double").repartition(7)
+    got = [r.corr for r in correlation_matrix(df, df.columns).collect()]
+    assert np.allclose(np.reshape(got, (5, 5)), np.corrcoef(data.T), atol=1e-9)
+    assert [r.corr for r in correlation_matrix(df.limit(1), ["a"]).collect()] == [None]
+
+
 def test_digamma_matches_harmonic_numbers(spark):
     xs = [1, 2, 3, 7, 50, 1000]
     got = [r.v for r in spark.createDataFrame([(float(x),) for x in xs], "x double").select(digamma(F.col("x")).alias("v")).collect()]
@@ -277,8 +286,9 @@ def test_holdout_split_exact_size_and_twins_together(spark):
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
-    # Made-up names for the test, with quotes, commas, accents and trailing spaces.
+    # Made-up names for the test, with quotes, commas, accents, trailing spaces and line breaks.
     rows = [(1, 'O\'Neil, "Jr." ', 2.5), (2, "Zoë Ñúñez", None), (3, None, -0.1), (4, "plain ", 1e-9)]
+    rows += [(5, 'two\nlines, "quoted"\n', 1.0), (6, "\r\nfirst\r", None), (7, "", 0.0), (8, "\n", 3.0)]
     df = spark.createDataFrame(rows, "id int, name string, x double")
     path = os.path.join(str(tmp_path), "out")
     csv_io.write_csv(df, path)
