@@ -8,26 +8,31 @@ their shape and surroundings, and dynamic programming over segments of bounded
 length picks boundaries and kinds together. It learns from the patterns' checked matches
 and adds the spans that they missed; the patterns' own spans always stay.
 
+The patterns read a text once, whatever runs of letters or digits it holds: a run that
+cannot match from its start is skipped as a whole.
+
 Defined results: a NULL or empty text has no spans; with nothing to learn from, only the
-patterns' spans are found.
+patterns' spans are found; repeated rows get the same spans each.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -37,6 +42,7 @@ STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+"
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|[\W_]")
 MAX_TOKENS = 20  # in one entity
 TRAINING_STRETCHES = 2000
+LONGEST_EXAMPLE = 200  # characters of a stretch that is learned from
 Span = tuple[str, int, int]
 
 
@@ -50,10 +56,22 @@ def passes(kind: str, match: str) -> bool:
     """The check of a kind on a match of its pattern."""
     digits = re.sub("[^0-9]", "", match)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+        parts = [part.lstrip("0") for part in match.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return 9 <= len(digits) <= 15
+
+
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address: from each host back over the characters before its at sign."""
+    done = 0
+    for m in HOST.finditer(text):
+        low = max(done, text.rfind("@", done, m.start()) + 1)
+        start = low + len(text[low : m.start()].rstrip(LOCAL_PART))
+        if start < m.start():
+            done = m.end()
+            yield start, done
 
 
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -61,13 +79,24 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     good, failed = [], []
     if MARK.search(text):
         for kind in KINDS:
-            if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
-                continue
-            for m in PATTERNS[kind].finditer(text):
-                (good if passes(kind, m[0]) else failed).append((kind, *m.span()))
+            if kind == "email":
+                good += [(kind, *span) for span in addresses(text)]
+            elif kind != "phone" or "+" in text:
+                for m in PATTERNS[kind].finditer(text):
+                    (good if passes(kind, m[0]) else failed).append((kind, *m.span()))
     return good, failed
 
 
+def stretches(text: str, spans: list[Span]) -> Iterator[tuple[re.Match, list[Span]]]:
+    """Every stretch of a text with those of ``spans`` that touch it."""
+    spans, first = sorted(spans, key=lambda s: s[1:]), 0
+    for m in STRETCH.finditer(text):
+        while first < len(spans) and spans[first][2] <= m.start():
+            first += 1
+        near = itertools.takewhile(lambda s: s[1] < m.end(), itertools.islice(spans, first, None))
+        yield m, [s for s in near if m.start() < s[2]]
+
+
 class Segments:
     """A stretch cut into tokens."""
 
@@ -84,6 +113,8 @@ class Segments:
                 continue
             for j in range(i + 1, min(len(words), i + MAX_TOKENS) + 1):
                 part = words[i:j]
+                if part[-1] == "@" and part.count("@") > 1:
+                    break  # no entity holds two at signs
                 if not part[-1][0].isalnum() or not any(w[0].isdecimal() or w == "@" for w in part):
                     continue
                 digits = sum(len(w) for w in part if w[0].isdecimal())
@@ -173,28 +204,34 @@ def all_spans(text: str | None, field: SegmentField) -> tuple[list[Span], list[S
     if not text or not field.weights or not MARK.search(text):
         return good, good
     added = []
-    sure = sorted((a, b) for _, a, b in good)
-    for m in STRETCH.finditer(text):
-        inside = [(a - m.start(), b - m.start()) for a, b in sure if a < m.end() and m.start() < b]
+    for m, near in stretches(text, good):
+        inside = [(a - m.start(), b - m.start()) for _, a, b in near]
         edges = [(0, 0), *inside, (len(m[0]), len(m[0]))]
-        if not any(MARK.search(m[0], b, max(a, b)) for (_, b), (a, _) in pairwise(edges)):
+        if not any(MARK.search(m[0], b, max(a, b)) for (_, b), (a, _) in itertools.pairwise(edges)):
             continue
         for kind, a, b in field.best(m[0]):
-            if not overlaps(a + m.start(), b + m.start(), good):
+            if not overlaps(a + m.start(), b + m.start(), near):
                 added.append((kind, a + m.start(), b + m.start()))
     return good, sorted(good + added, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
 def training_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stretches with the spans inside, but for those with a long number that failed its check: it may be anything."""
+    """Stretches of up to ``LONGEST_EXAMPLE`` characters with the spans inside.
+
+    Those with a long number that failed its check are left out: it may be anything.
+    """
     for batch in batches:
         rows = []
         for text in batch["text"]:
             good, failed = pattern_spans(text)
-            unsure = [s for s in failed if sum(map(str.isdecimal, text[s[1] : s[2]])) >= 13 and not overlaps(*s[1:], good)]
-            for m in STRETCH.finditer(text) if MARK.search(text) else ():
-                if m.end() - m.start() <= 200 and not overlaps(*m.span(), unsure):
-                    inside = [f"{k}:{a - m.start()}:{b - m.start()}" for k, a, b in good if m.start() <= a and b <= m.end()]
+            wrong = set(failed)
+            for m, near in stretches(text, good + failed) if MARK.search(text) else ():
+                if m.end() - m.start() > LONGEST_EXAMPLE:
+                    continue
+                sure = [s for s in near if s not in wrong]
+                digits = (sum(map(str.isdecimal, text[a:b])) for _, a, b in (s for s in near if s in wrong and not overlaps(*s[1:], sure)))
+                if all(number < 13 for number in digits):
+                    inside = [f"{k}:{a - m.start()}:{b - m.start()}" for k, a, b in sure if m.start() <= a and b <= m.end()]
                     rows.append((m[0], ",".join(inside)))
         yield pd.DataFrame(rows, columns=["stretch", "spans"])
 
