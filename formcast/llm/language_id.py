@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 16
-CHUNK_CELLS = 4_000_000  # n-gram ids x languages held at once
+CHUNK_CELLS = 1_000_000  # n-gram ids x languages held at once
 
 
 @lru_cache(maxsize=1)
@@ -169,4 +169,5 @@ def predicted_language(df: DataFrame, model: LanguageModel, text: str = "text")
         names, scores = shared.value.predict(texts.tolist())
         return pd.DataFrame({"lang": names, "score": scores})
 
-    return predict(F.col(text))
+    # A filter on the result would otherwise classify every text twice.
+    return predict.asNondeterministic()(F.col(text))

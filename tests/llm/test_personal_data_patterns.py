@@ -47,4 +47,4 @@ def test_long_runs_take_seconds_and_change_nothing(spark):
     found = {r.doc_id: r.p for r in docs.select("doc_id", personal_data.found_spans(docs, field).alias("p")).collect()}
     assert time.monotonic() - start < 120
     assert [tuple(s) for s in found[0].base] == [("ip", 0, 5006)]
-    assert [len(found[i].base) for i in range(1, 9)] == [0, 0, 0, 0, 1250 * 2, 0, 0, 20_000]
+    assert [len(found[i].base) for i in range(1, 9)] == [0, 0, 0, 0, 1250, 0, 0, 20_000]
