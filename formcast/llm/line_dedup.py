@@ -52,7 +52,7 @@ def windows(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=64)  # pairs come sorted by one of their lines
 def shingles(line: str) -> np.ndarray:
     """The distinct shingles of a normal line."""
     return np.unique(windows(line.encode("utf-8", "surrogatepass").ljust(SHINGLE, b"\0")))
