@@ -398,16 +398,18 @@ class FeatureJob:
         shuffle of player rows serves both joins and all 48 windows.
         """
         ctx = self.club_context(with_injuries=True)
+        rows = self.player_rows.join(ctx, list(CLUB_GAME_KEYS), "left")
+        return self.with_player_features(rows, *self.player_lookups).select(*FEATURE_TABLE_COLUMNS)
+
+    @property
+    def player_lookups(self) -> tuple[DataFrame, DataFrame]:
+        """Directory names and depth slots, one row per player id each."""
         names = name_lookup(self.feeds.players).withColumnRenamed("gsis_id", "player_id")
-        slots = depth_lookup(self.feeds.depth).withColumnRenamed("gsis_id", "player_id")
-        rows = (
-            self.player_rows.join(ctx, list(CLUB_GAME_KEYS), "left")
-            .join(names, "player_id", "left")
-            .join(slots, "player_id", "left")
-        )
-        exploded = self.with_lookback(rows).select(
-            "*",
-            F.explode_outer(_week_slots()).alias("depth_team"),
-        ).withColumn("full_name", F.coalesce("full_name", "display_name"))
-        return exploded.select(*FEATURE_TABLE_COLUMNS)
+        return names, depth_lookup(self.feeds.depth).withColumnRenamed("gsis_id", "player_id")
+
+    def with_player_features(self, rows: DataFrame, names: DataFrame, slots: DataFrame) -> DataFrame:
+        """Player rows with all that depends on the player alone: form, name, and one row per depth slot of the week."""
+        known = rows.join(names, "player_id", "left").join(slots, "player_id", "left")
+        exploded = self.with_lookback(known).select("*", F.explode_outer(_week_slots()).alias("depth_team"))
+        return exploded.withColumn("full_name", F.coalesce("full_name", "display_name"))
 

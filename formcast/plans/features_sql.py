@@ -222,6 +222,10 @@ PLAYER_GAME_ROWS_SQL = FEATURE_CTES + "SELECT * FROM pr"
 
 PLAYER_LOOKBACK_FEATURES_SQL = FEATURE_CTES + f"SELECT player_id, season, week, game_id, {', '.join(LOOKBACK_COLUMNS)} FROM pl"
 
+PLAYER_WEEK_FEATURES_SQL = FEATURE_CTES + f"""
+SELECT player_id, season, week, game_id, posteam, full_name, position, depth_team, {', '.join(LOOKBACK_COLUMNS)} FROM f
+"""
+
 PLAYER_TEAM_RANKS_SQL = FEATURE_CTES + """
 SELECT season, week, player_id, posteam, opponent, offense_rank, defense_rank FROM pfr
 """

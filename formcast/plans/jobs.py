@@ -28,6 +28,7 @@ from formcast.plans import audits, error_analysis, evaluation, feed_audits, fore
 from formcast.plans.features import FeatureJob
 from formcast.session import checkpoint_dir, fingerprint, output_dir, path_exists, publish
 from formcast.sources import csv_io
+from formcast.sources.buckets import bucketed_table
 from formcast.sources.feeds import Feeds, table_path
 from formcast.sources.schemas import LOOKBACK_COLUMNS, SEASONS, SEGMENT_CATEGORICALS
 
@@ -222,6 +223,23 @@ def player_form_with_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, name and depth slot of every player-game, from tables kept in buckets by player id.
+
+    The tables are written once per feed contents, in as many buckets as the session has shuffle partitions. From then
+    on neither the joins nor the windows shuffle any rows, which pays off when models are fed again and again.
+    """
+    job, buckets = _job(spark, data_dir), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names, slots = job.player_lookups
+    kept = [
+        bucketed_table(df, _stored(spark, data_dir, f"by_player_{name}", buckets), "player_id", buckets)
+        for name, df in (("rows", job.player_rows), ("names", names), ("slots", slots))
+    ]
+    return job.with_player_features(*kept).select(
+        "player_id", "season", "week", "game_id", "posteam", "full_name", "position", "depth_team", *LOOKBACK_COLUMNS
+    )
+
+
 def player_depth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-games with one row per offensive depth slot of that week."""
     return _job(spark, data_dir).player_depth_rows.select("season", "week", "player_id", "game_id", "depth_team")

@@ -30,6 +30,7 @@ QUERIES = [
     "team_injury_counts",
     "player_game_rows",
     "player_lookback_features",
+    "player_week_features",
     "player_team_ranks",
     "player_form_with_ranks",
     "player_depth_rows",
@@ -103,5 +104,17 @@ def test_player_roles_match_reference_sql(spark, folder, name):
     assert_same_rows(getattr(jobs, name)(spark, folder), con, getattr(usage_sql, f"{name.upper()}_SQL"))
 
 
+def test_kept_player_tables_are_not_shuffled_again(spark, folder):
+    jobs.player_week_features(spark, folder)  # writes the tables
+    found = jobs.player_week_features(spark, folder)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.player_week_features(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Window" in plan and "Exchange" not in plan
+    assert found.count() == jobs.build_feature_table(spark, folder).count()
+
+
 def test_points_allowed_match_reference_sql(spark, folder):
     assert_same_rows(jobs.position_points_allowed(spark, folder), duck(folder), matchups_sql.POSITION_POINTS_ALLOWED_SQL)
