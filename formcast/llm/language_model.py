@@ -9,7 +9,8 @@ Tokens are words at ASCII white space with A-Z lower-cased, then one end token p
 Words are named by 64-bit hashes. Tables lie in the checkpoint folder, partitioned by
 their keys; a token falls back from the pair table to its context's weight and the unigram table.
 
-Defined results: a NULL or empty text is its end token alone. With no training text, every
+Defined results: every row is scored for itself, also when rows share a document id. A NULL or
+empty text is its end token alone. With no training text, every
 token has the probability of an unknown word.
 """
 
@@ -31,21 +32,21 @@ START, END = 1, 2  # names of the text's edges
 
 
 def pair_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``doc_id, training, context, word, n``: the distinct word pairs of each text."""
+    """``row, doc_id, training, context, word, n``: the distinct word pairs of each text."""
     digest = xxhash.xxh64_intdigest
     for batch in batches:
         parts = []
-        for doc, training, text in zip(batch["doc_id"], batch["training"], batch["text"]):
+        for row, doc, training, text in zip(batch["row"], batch["doc_id"], batch["training"], batch["text"]):
             words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
             names = np.fromiter((START, *map(digest, words), END), np.uint64, len(words) + 2)
             key = names[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[1:]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
-            parts.append((doc, training, names[first], names[first + 1], n))
+            parts.append((row, doc, training, names[first], names[first + 1], n))
         if parts:
-            sizes = [len(p[4]) for p in parts]
-            columns = [np.repeat([p[i] for p in parts], sizes) for i in (0, 1)]
-            columns += [np.concatenate([p[i] for p in parts]).view(np.int64) for i in (2, 3, 4)]
-            yield pd.DataFrame(dict(zip(("doc_id", "training", "context", "word", "n"), columns)))
+            sizes = [len(p[5]) for p in parts]
+            columns = [np.repeat([p[i] for p in parts], sizes) for i in (0, 1, 2)]
+            columns += [np.concatenate([p[i] for p in parts]).view(np.int64) for i in (3, 4, 5)]
+            yield pd.DataFrame(dict(zip(("row", "doc_id", "training", "context", "word", "n"), columns)))
 
 
 def discounts(pairs_seen: dict[int, int]) -> list[float]:
@@ -65,8 +66,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     The model learns from the rows where ``training`` holds.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), training.alias("training"), F.col(text).alias("text"))
-    pairs = stored(rows.mapInPandas(pair_rows, "doc_id long, training boolean, context long, word long, n long"), "word-pairs")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), training.alias("training"), F.col(text).alias("text"))
+    pairs = stored(rows.mapInPandas(pair_rows, "row long, doc_id long, training boolean, context long, word long, n long"), "word-pairs")
     counts = stored(pairs.filter("training").groupBy("context", "word").agg(F.sum("n").alias("c")), "pair-counts")
     words = stored(counts.groupBy("word").agg(F.sum("c").alias("c_word")), "word-counts")
     total, types = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)), F.count("*")).first()
@@ -95,11 +96,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     def summed(part: DataFrame, log_p: Column) -> DataFrame:
         sums = {"n_tokens": n, "n_known": F.when(F.col("c_word").isNotNull(), n).otherwise(0), "base_score": n * base, "score": n * log_p}
-        return part.groupBy("doc_id").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        return part.groupBy("row").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
 
     unseen = others.join(counts, ["context", "word"], "left_anti").join(words, "word", "left").join(contexts, "context", "left")
     backed = summed(unseen, base + F.log10(F.coalesce("weight", F.lit(1.0))))
     direct = summed(met, F.col("log_p"))
-    parts = direct.unionByName(backed).groupBy("doc_id")
+    parts = direct.unionByName(backed).groupBy("row")
     found = parts.agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    found = found.join(pairs.select("row", "doc_id").distinct(), "row").drop("row")
     return found.withColumn("train_tokens", F.lit(total).cast("long"))
