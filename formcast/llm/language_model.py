@@ -1,13 +1,14 @@
-"""Katz backoff language model over word pairs, trained and evaluated as Spark tables.
+"""Katz backoff language model, trained and evaluated as Spark tables.
 
-Counts of pairs that occur up to ``LARGE`` times are discounted by Good-Turing. What a
+Counts of word sequences that occur up to ``LARGE`` times are discounted by Good-Turing. What a
 context loses is shared among the words never seen after it, in proportion to their
-add-``SMOOTHING`` unigram probability; the backoff weight divides by exactly the
-unigram mass of those words, so each context's probabilities sum to one.
+probability after the context without its first word, down to the add-``SMOOTHING`` probability
+of the word alone. The backoff weight divides by exactly the mass of those words, so each
+context's probabilities sum to one.
 
 Tokens are words at ASCII white space with A-Z lower-cased, then one end token per text.
-Words are named by 64-bit hashes. Tables lie in the checkpoint folder, partitioned by
-their keys; a token falls back from the pair table to its context's weight and the unigram table.
+Words and contexts are named by 64-bit hashes. Each length of sequence has a table of probabilities and one
+of weights in the checkpoint folder; a token falls back from one length to the next until it is found.
 
 Defined results: every row is scored for itself, also when rows share a document id. A NULL or
 empty text is its end token alone. With no training text, every
@@ -16,7 +17,7 @@ token has the probability of an unknown word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,81 +28,117 @@ from pyspark.sql import functions as F
 from formcast.llm.tables import stored
 
 SMOOTHING = 0.1
-LARGE = 5  # more frequent pairs keep their counts
+ORDER = 3  # words in the longest sequence
+LARGE = 5  # more frequent sequences keep their counts
 START, END = 1, 2  # names of the text's edges
 
 
-def pair_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``row, doc_id, training, context, word, n``: the distinct word pairs of each text."""
-    digest = xxhash.xxh64_intdigest
-    for batch in batches:
-        parts = []
-        for row, doc, training, text in zip(batch["row"], batch["doc_id"], batch["training"], batch["text"]):
-            words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
-            names = np.fromiter((START, *map(digest, words), END), np.uint64, len(words) + 2)
-            key = names[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[1:]
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            parts.append((row, doc, training, names[first], names[first + 1], n))
-        if parts:
-            sizes = [len(p[5]) for p in parts]
-            columns = [np.repeat([p[i] for p in parts], sizes) for i in (0, 1, 2)]
-            columns += [np.concatenate([p[i] for p in parts]).view(np.int64) for i in (3, 4, 5)]
-            yield pd.DataFrame(dict(zip(("row", "doc_id", "training", "context", "word", "n"), columns)))
-
-
-def discounts(pairs_seen: dict[int, int]) -> list[float]:
-    """The factor on a pair's count of 1 to ``LARGE``, from how many pairs occur how often."""
-    n = [0.0] + [float(pairs_seen.get(r, 0)) for r in range(1, LARGE + 2)]
+def context_names(order: int) -> list[str]:
+    """Columns that name the last one, two, ... words before a token."""
+    return [f"context_{n}" for n in range(1, order)]
+
+
+def gram_rows(order: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that yields the distinct word sequences of each text with their number ``n``."""
+    digest, mixer = xxhash.xxh64_intdigest, np.uint64(0x9E3779B97F4A7C15)
+    columns = ["row", "doc_id", "training", *context_names(order), "word", "n"]
+
+    def grams(text: str | None) -> list[np.ndarray]:
+        words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
+        edge, size = order - 1, len(words) + 1
+        names = np.fromiter((*[START] * edge, *map(digest, words), END), np.uint64, edge + size)
+        parts = [names[edge - 1 : edge - 1 + size]]
+        for back in range(2, order):
+            parts.append((parts[-1] ^ (parts[-1] >> np.uint64(31))) * mixer + names[edge - back : edge - back + size])
+        word = names[edge:]
+        _, first, n = np.unique((parts[-1] ^ (parts[-1] >> np.uint64(31))) * mixer + word, return_index=True, return_counts=True)
+        return [*(part[first].view(np.int64) for part in (*parts, word)), n]
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [grams(text) for text in batch["text"]]
+            if found:
+                sizes = [len(part[-1]) for part in found]
+                keys = [np.repeat(batch[name].to_numpy(), sizes) for name in columns[:3]]
+                yield pd.DataFrame(dict(zip(columns, [*keys, *map(np.concatenate, zip(*found))])))
+
+    return rows
+
+
+def discounts(seen: dict[int, int]) -> list[float]:
+    """The factor on a sequence's count of 1 to ``LARGE``, from how many sequences occur how often."""
+    n = [0.0] + [float(seen.get(r, 0)) for r in range(1, LARGE + 2)]
     tail = (LARGE + 1) * n[LARGE + 1] / n[1] if n[1] else 1.0
     factors = []
     for r in range(1, LARGE + 1):
         factor = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail) if n[r] and tail < 1 else 0.0
-        # Too few pairs for the estimate: take half a count off instead.
+        # Too few sequences for the estimate: take half a count off instead.
         factors.append(factor if 0 < factor < 1 else (r - 0.5) / r)
     return factors
 
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` with log10 probabilities of whole texts.
+def backoff_level(grams: DataFrame, lower: DataFrame, context: str, shorter: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of the training sequences after ``context``, and the weight of each context.
 
-    The model learns from the rows where ``training`` holds.
+    ``lower`` holds the probability ``p`` and the count ``c_word`` of each word after the context's last
+    words, which the columns ``shorter`` name.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), training.alias("training"), F.col(text).alias("text"))
-    pairs = stored(rows.mapInPandas(pair_rows, "row long, doc_id long, training boolean, context long, word long, n long"), "word-pairs")
-    counts = stored(pairs.filter("training").groupBy("context", "word").agg(F.sum("n").alias("c")), "pair-counts")
-    words = stored(counts.groupBy("word").agg(F.sum("c").alias("c_word")), "word-counts")
-    total, types = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)), F.count("*")).first()
-    seen = {r["c"]: r["n"] for r in counts.filter(F.col("c") <= LARGE + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
-
-    def unigram(count: Column) -> Column:
-        return (F.coalesce(count, F.lit(0)) + SMOOTHING) / (total + SMOOTHING * (types + 1))
-
+    counts = grams.groupBy(context, *shorter, "word").agg(F.sum("n").alias("c"))
+    counts = stored(counts, "sequence-counts")
+    seen = counts.filter(F.col("c") <= LARGE + 1).groupBy("c").agg(F.count("*").alias("n")).collect()
     kept = F.col("c").cast("double")
-    for r, factor in enumerate(discounts(seen), 1):
+    for r, factor in enumerate(discounts({row["c"]: row["n"] for row in seen}), 1):
         kept = F.when(F.col("c") == r, r * factor).otherwise(kept)
-    known = counts.join(words.hint("shuffle_hash"), "word").withColumn("kept", kept)
-    contexts = known.groupBy("context").agg(
-        F.sum("c").alias("c_context"), F.sum("kept").alias("kept_context"), F.sum(unigram(F.col("c_word"))).alias("mass")
-    )
+    known = counts.join(lower.hint("shuffle_hash"), [*shorter, "word"]).withColumn("kept", kept)
+    contexts = known.groupBy(context).agg(F.sum("c").alias("c_all"), F.sum("kept").alias("kept_all"), F.sum("p").alias("mass"))
     # A context with large counts only gives nothing up by itself; one more count leaves room for new words.
-    size = F.col("c_context") + F.when(F.col("kept_context") >= F.col("c_context"), 1).otherwise(0)
-    weight = (1 - F.col("kept_context") / size) / (1 - F.col("mass"))
-    contexts = stored(contexts.select("context", size.alias("size"), weight.alias("weight")), "context-weights")
-    model = known.join(contexts.hint("shuffle_hash"), "context").select("context", "word", "c_word", F.log10(F.col("kept") / F.col("size")).alias("log_p"))
-
-    # Keys of the hashed sides are unique, so their partitions stay even. Only texts outside training can hold new pairs.
-    met = pairs.join(model.hint("shuffle_hash"), ["context", "word"])
-    others = pairs.filter(~F.coalesce("training", F.lit(False)))
-    n, base = F.col("n"), F.log10(unigram(F.col("c_word")))
-
-    def summed(part: DataFrame, log_p: Column) -> DataFrame:
-        sums = {"n_tokens": n, "n_known": F.when(F.col("c_word").isNotNull(), n).otherwise(0), "base_score": n * base, "score": n * log_p}
-        return part.groupBy("row").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-
-    unseen = others.join(counts, ["context", "word"], "left_anti").join(words, "word", "left").join(contexts, "context", "left")
-    backed = summed(unseen, base + F.log10(F.coalesce("weight", F.lit(1.0))))
-    direct = summed(met, F.col("log_p"))
-    parts = direct.unionByName(backed).groupBy("row")
-    found = parts.agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    found = found.join(pairs.select("row", "doc_id").distinct(), "row").drop("row")
-    return found.withColumn("train_tokens", F.lit(total).cast("long"))
+    size = F.col("c_all") + F.when(F.col("kept_all") >= F.col("c_all"), 1).otherwise(0)
+    weight = (1 - F.col("kept_all") / size) / (1 - F.col("mass"))
+    contexts = stored(contexts.select(context, size.alias("size"), weight.alias("weight")), "context-weights")
+    model = known.drop("p").join(contexts.hint("shuffle_hash"), context).withColumn("p", F.col("kept") / F.col("size"))
+    return stored(model.select(context, "word", "c_word", "p"), "sequence-probabilities"), contexts.select(context, "weight")
+
+
+def score_texts(docs: DataFrame, training: Column, order: int = ORDER, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` with log10 probabilities of whole texts.
+
+    The model learns sequences of up to ``order`` words (two at least) from the rows where ``training`` holds.
+    """
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(doc_id).alias("doc_id"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+        F.col(text).alias("text"),
+    )
+    contexts = context_names(order)
+    schema = f"row long, doc_id long, training boolean, {', '.join(f'{c} long' for c in contexts)}, word long, n long"
+    grams = stored(rows.mapInPandas(gram_rows(order), schema), "word-sequences")
+    learned = grams.filter("training")
+    words = stored(learned.groupBy("word").agg(F.sum("n").alias("c_word")), "word-counts")
+    total, types = words.agg(F.coalesce(F.sum("c_word"), F.lit(0)), F.count("*")).first()
+    alone = (F.coalesce("c_word", F.lit(0)) + SMOOTHING) / (total + SMOOTHING * (types + 1))
+
+    levels, lower = [], words.withColumn("p", alone)
+    for context, shorter in zip(contexts, [[], *([c] for c in contexts)]):
+        lower, weights = backoff_level(learned, lower, context, shorter)
+        levels.append((context, lower, weights))
+
+    # Every sequence of the training texts is in the longest table. The others may fall back, so they meet all tables.
+    met = learned.join(lower.hint("shuffle_hash"), [contexts[-1], "word"]).withColumn("log_p", F.log10("p"))
+    others = grams.filter("not training").join(words.hint("shuffle_hash"), "word", "left")
+    log_p = F.log10(alone)
+    for context, model, weights in levels:
+        p, weight = f"p_{context}", f"weight_{context}"
+        others = others.join(model.select(context, "word", F.col("p").alias(p)).hint("shuffle_hash"), [context, "word"], "left")
+        others = others.join(weights.withColumnRenamed("weight", weight).hint("shuffle_hash"), context, "left")
+        log_p = F.coalesce(F.log10(p), F.log10(F.coalesce(weight, F.lit(1.0))) + log_p)
+
+    n, columns = F.col("n"), ["row", "doc_id", "n", "c_word", "log_p"]
+    scored = met.select(columns).union(others.withColumn("log_p", log_p).select(columns))
+    return scored.groupBy("row", "doc_id").agg(
+        F.sum(n).alias("n_tokens"),
+        F.sum(F.when(F.col("c_word").isNotNull(), n).otherwise(0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(n * F.log10(alone)).alias("base_score"),
+        F.sum(n * F.col("log_p")).alias("score"),
+    ).drop("row")
