@@ -11,7 +11,8 @@ the continuous label, the nearest-neighbour mutual information of Ross
 (2014, PLoS ONE 9(2): e87357) with k = 3, using only windows, joins and
 aggregates:
 
-1. Rows are unpivoted to (feature, value, z), where z is the label in
+1. Rows are unpivoted to (feature, value, z). ``feature`` is the column's
+   number, which is shorter than its name in every shuffle. z is the label in
    thousandths times 2^36 plus 36 bits of a hash of the row, which breaks ties
    exactly and stands in for the tiny random noise of the usual estimator.
 2. Values seen once are dropped; ``n`` is a value's row count,
@@ -121,7 +122,7 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
         "rid",
         "z",
         "bucket",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(c).alias("value")) for i, c in enumerate(columns)])),
     )
 
     # Step 2: value sizes from per-bucket counts, never a window over a whole
@@ -217,9 +218,9 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> D
     score = F.greatest(
         F.lit(0.0), digamma(F.col("N").cast("double")) + F.col("psi_k") - F.col("psi_n") - F.col("psi_m")
     )
-    catalog = rows.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    catalog = rows.sparkSession.createDataFrame(list(enumerate(columns)), "feature int, name string")
     return catalog.join(scored.select("feature", score.alias("mutual_information")), "feature", "left").select(
-        "feature", F.coalesce("mutual_information", F.lit(0.0)).alias("mutual_information")
+        F.col("name").alias("feature"), F.coalesce("mutual_information", F.lit(0.0)).alias("mutual_information")
     )
 
 
