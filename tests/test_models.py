@@ -20,7 +20,7 @@ from formcast.operators.modeling import (
     train_partitions,
 )
 from formcast.plans import error_analysis, evaluation
-from formcast.plans.features import FeatureJob
+from formcast.plans.features import FeatureJob, player_lookback_columns
 
 SMALL = BoostingParams(n_trees=4, learning_rate=0.3, max_depth=3)
 
@@ -35,6 +35,15 @@ def segment_result(spark, features):
     return evaluation.SegmentEvaluation(spark, features, params=SMALL).run()
 
 
+def test_windows_sort_rows_without_a_players_other_weeks(spark, small_dir, monkeypatch):
+    sorted_columns = []
+    monkeypatch.setattr(
+        FeatureJob, "with_lookback", lambda job, rows: sorted_columns.extend(rows.dtypes) or rows.select("*", *player_lookback_columns())
+    )
+    FeatureJob.from_dir(spark, small_dir).feature_table
+    assert sorted_columns and not [name for name, kind in sorted_columns if "struct" in kind]
+
+
 def test_segment_holdout_sizes_and_disjoint_scoring(spark, features, segment_result):
     table = spark.read.parquet(segment_result.input_path)
     preds = spark.read.parquet(segment_result.predictions_path)
