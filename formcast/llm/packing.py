@@ -1,10 +1,11 @@
-"""Best-fit packing of tokenised documents into training sequences, by the sum-of-squares rule.
+"""Best-fit packing of tokenised documents into training sequences.
 
-Pieces are placed longest first. Of the open sequences with room, a piece goes
-where the squared counts of open sequences per residual gap sum to the least
-afterwards; a new sequence is opened only when none has room. The rule needs only
-how many pieces there are of each length, so the driver plans over that
-histogram (at most ``capacity`` counts) and tasks look up each piece's place.
+Pieces are placed longest first, each into the open sequence with the least room that
+still holds it; a new sequence is opened only when none has room. Pieces of one length
+are alike, so all sequences with the same room are filled in one step, with the result of
+placing piece by piece. The rule needs only how many pieces there are of each length: the
+driver plans over that histogram (at most ``capacity`` counts), in steps that do not grow
+with the corpus, and tasks look up each piece's place.
 
 Defined results: a NULL text counts as empty and holds only the end token.
 Every token of every document lands in exactly one sequence.
@@ -26,7 +27,6 @@ from formcast.llm.tokens import encoder
 
 CAPACITY = 1024
 END_ID = 2
-PLAN_STEPS = 30_000  # pieces of one length are placed in groups of 1/PLAN_STEPS of all pieces
 PIECES_PER_SHARD = 50_000
 
 
@@ -67,32 +67,27 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
     Rows ``(length, rank, sequence, offset)``: pieces of that length from that
     rank on, up to the next row's, take consecutive sequences at that offset.
     """
-    step = max(1, sum(counts.values()) // PLAN_STEPS)
-    open_count = np.zeros(capacity + 1, np.int64)  # by residual gap
-    open_runs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # gap -> (first sequence, number)
+    open_runs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # room left -> (first sequence, number)
     rows, n_sequences = [], 0
     for length in sorted(counts, reverse=True):
         rank = 0
         while rank < counts[length]:
-            gaps = np.flatnonzero(open_count[length:]) + length
-            if len(gaps):
-                left = gaps - length
-                change = np.where(left > 0, 2 * open_count[left] + 1, 0) - 2 * open_count[gaps] + 1
-                gap = int(gaps[change.argmin()])
-                first, size = open_runs[gap].pop()
-                n = min(size, step, counts[length] - rank)
+            left = counts[length] - rank
+            room = min((room for room, runs in open_runs.items() if runs and room >= length), default=capacity)
+            each = min(room // length, left)  # pieces that one sequence takes
+            if open_runs[room]:
+                first, size = open_runs[room].pop()
+                n = min(size, left // each)
                 if n < size:
-                    open_runs[gap].append((first + n, size - n))
-                open_count[gap] -= n
+                    open_runs[room].append((first + n, size - n))
             else:
-                gap, first = capacity, n_sequences
-                n = counts[length] - rank if 2 * length > capacity else min(step, counts[length] - rank)
+                first, n = n_sequences, left // each
                 n_sequences += n
-            rows.append((length, rank, first, capacity - gap))
-            rank += n
-            if gap > length:
-                open_count[gap - length] += n
-                open_runs[gap - length].append((first, n))
+            for place in range(each):
+                rows.append((length, rank, first, capacity - room + place * length))
+                rank += n
+            if room > each * length:
+                open_runs[room - each * length].append((first, n))
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 

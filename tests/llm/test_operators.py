@@ -7,7 +7,7 @@ import itertools
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -128,6 +128,33 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert len(by_sequence) <= 1.05 * math.ceil(sum(r.length for r in rows) / 64) + 1
 
 
+@pytest.mark.parametrize("copies", [1, 900])
+def test_many_pieces_are_packed_by_the_rule_for_few(copies):
+    rng = random.Random(4)
+    counts = {length: rng.randrange(1, 5) * copies for length in (1, 2, 5, 9, *range(11, 64, 2), 64)}
+    rooms, opened = Counter(), 0  # placed piece by piece: sequences by the room they have left
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            room = min((r for r, n in rooms.items() if n and r >= length), default=64)
+            if rooms[room]:
+                rooms[room] -= 1
+            else:
+                opened += 1
+            if room > length:
+                rooms[room - length] += 1
+
+    plan, filled = packing.plan_sequences(counts, 64).tolist(), defaultdict(list)
+    for (length, rank, first, offset), following in zip(plan, [*plan[1:], [None] * 4]):
+        stop = following[1] if following[0] == length else counts[length]
+        for i in range(stop - rank):
+            filled[first + i].append((offset, length))
+    assert len(filled) == opened
+    assert Counter(64 - sum(length for _, length in places) for places in filled.values() if sum(p[1] for p in places) < 64) == +rooms
+    for places in filled.values():
+        starts = np.cumsum([0, *(length for _, length in sorted(places))])
+        assert [offset for offset, _ in sorted(places)] == starts[:-1].tolist()
+
+
 def test_nearest_vectors_are_exact_without_stretch(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(900, 8)) * rng.uniform(0.5, 2, (900, 1))
