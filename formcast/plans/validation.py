@@ -29,8 +29,15 @@ FEED_RULES = {
 
 
 def _with_fact(rows: DataFrame, facts: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """``rows`` with the boolean ``name``: whether ``facts`` holds their keys (NULL keys never do)."""
-    marked = facts.select(*keys).distinct().withColumn(name, F.lit(True))
+    """``rows`` with the boolean ``name``: whether ``facts`` holds their keys (NULL keys never do).
+
+    Facts name what breaks a rule, which is mostly little. They are written first, so that Spark knows their
+    size and, unless they are many, joins them without moving the wide rows.
+    """
+    path = output_dir(rows.sparkSession, f"validation{name}")
+    facts = facts.select(*keys).distinct()
+    facts.write.parquet(path)
+    marked = rows.sparkSession.read.schema(facts.schema).parquet(path).withColumn(name, F.lit(True))
     return rows.join(marked, keys, "left").withColumn(name, F.coalesce(name, F.lit(False)))
 
 
@@ -69,8 +76,11 @@ def _rules(name: str, rows: DataFrame, feeds: dict[str, DataFrame]) -> tuple[Dat
         ids = rows.where(F.col("gsis_id").isNotNull()).groupBy("gsis_id").agg(F.sum("_copies").alias("_n")).where("_n > 1")
         return _with_fact(rows, ids, ["gsis_id"], "_repeated"), {"repeated_id": F.col("_repeated")}
     club = "club_code" if name == "depth_charts" else "team"
-    played = feeds["weekly_stats"].select("season", "week", F.col("posteam").alias(club))
-    return _with_fact(rows, played, ["season", "week", club], "_played"), {"no_game": ~F.col("_played")}
+    keys = ["season", "week", club]
+    played = feeds["weekly_stats"].select("season", "week", F.col("posteam").alias(club)).distinct()
+    idle = rows.select(*keys).distinct().join(played, keys, "left_anti")
+    unnamed = F.col("season").isNull() | F.col("week").isNull() | F.col(club).isNull()
+    return _with_fact(rows, idle, keys, "_idle"), {"no_game": F.col("_idle") | unnamed}
 
 
 def marked_rows(name: str, distinct: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -90,13 +100,15 @@ def validate(spark: SparkSession, feeds: dict[str, DataFrame], target: str | Non
     target = target or output_dir(spark, "validated")
     report = []
     for name, rules in FEED_RULES.items():
-        # Written once each: the rules read the distinct rows several times, the report and the split the marked ones.
-        distinct, path = os.path.join(target, "distinct", name), os.path.join(target, "marked", name)
+        # Written once: the rules read the distinct rows several times.
+        distinct = os.path.join(target, "distinct", name)
+        clean, quarantine = (os.path.join(target, part, f"{name}.parquet") for part in ("clean", "quarantine"))
         feeds[name].groupBy(*feeds[name].columns).agg(F.count(F.lit(1)).alias("_copies")).write.parquet(distinct)
-        marked_rows(name, spark.read.parquet(distinct), feeds).write.parquet(path)
-        marked = spark.read.parquet(path)
-        marked.where(F.size("broken") > 0).write.parquet(os.path.join(target, "quarantine", f"{name}.parquet"))
-        marked.where(F.size("broken") == 0).drop("broken").write.parquet(os.path.join(target, "clean", f"{name}.parquet"))
-        counts = marked.agg(F.count(F.lit(1)), *[F.count_if(F.array_contains("broken", rule)) for rule in rules]).first()
-        report += [(name, rule, counts[0], failed) for rule, failed in zip(rules, counts[1:])]
+        marked = marked_rows(name, spark.read.parquet(distinct), feeds)
+        marked.where(F.size("broken") > 0).write.parquet(quarantine)
+        marked.where(F.size("broken") == 0).drop("broken").write.parquet(clean)
+        failed = [F.count_if(F.array_contains("broken", rule)) for rule in rules]
+        n_failing, *counts = spark.read.parquet(quarantine).agg(F.count(F.lit(1)), *failed).first()
+        n_rows = n_failing + spark.read.parquet(clean).count()
+        report += [(name, rule, n_rows, n) for rule, n in zip(rules, counts)]
     return spark.createDataFrame(report, "feed string, rule string, n_rows bigint, n_failed bigint"), target

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from formcast.plans.validation import validate
+from formcast.plans.validation import marked_rows, validate
 from formcast.session import output_dir
 from formcast.sources.schemas import TEAM_TOTAL_COLUMNS
 
@@ -53,3 +53,12 @@ def test_failing_rows_are_counted_by_rule_and_no_row_is_lost(spark):
     assert sorted((r.game_id, r.posteam, r.player_id or "") for r in kept) == [
         (GAME, "AAAA", ""), (GAME, "AAAA", "p1"), ("2022_03_GGGG_HHHH", "GGGG", "00-0000000"),
     ]
+
+
+def test_wide_rows_meet_only_settled_facts(spark):
+    # Made-up listings; a club without a name has no game.
+    played = spark.createDataFrame([(2022, 3, "AAAA")], "season int, week int, posteam string")
+    listed = spark.createDataFrame([(2022, 3, "AAAA"), (2022, 3, "ZZZZ"), (2022, 3, None)], "season int, week int, club_code string")
+    marked = marked_rows("depth_charts", listed.withColumn("_copies", F.lit(1)), {"weekly_stats": played, "depth_charts": listed})
+    assert {r.club_code: r.broken for r in marked.collect()} == {"AAAA": [], "ZZZZ": ["no_game"], None: ["no_game"]}
+    assert "Aggregate" not in marked._jdf.queryExecution().optimizedPlan().toString()
