@@ -8,37 +8,38 @@ points label are read with NULL as 0.
 
 ``mutual_information`` estimates, for each feature taken as discrete and
 the continuous label, the nearest-neighbour mutual information of Ross
-(2014, PLoS ONE 9(2): e87357) with k = 3, using only windows, joins and
-aggregates:
-
-1. Rows are unpivoted to (feature, value, z). ``feature`` is the column's
-   number, which is shorter than its name in every shuffle. z is the label in
-   thousandths times 2^36 plus 36 bits of a hash of the row, which breaks ties
-   exactly and stands in for the tiny random noise of the usual estimator.
-2. Values seen once are dropped; ``n`` is a value's row count,
-   ``k = min(3, n - 1)`` and ``N`` the feature's remaining rows.
-3. Within a value, ordered by z, the radius ``r`` is the k-th smallest
-   distance among the three previous and three next rows.
-4. ``m`` counts the feature's rows with |z' - z| < r, the row itself
-   included, as the difference of two running counts over the sorted
-   union of points and interval ends. The running counts are evaluated in
-   z-buckets with per-bucket offsets, so no feature is sorted in one task.
-5. The score is max(0, psi(N) + mean psi(k) - mean psi(n) - mean psi(m)).
+(2014, PLoS ONE 9(2): e87357) with k = 3. It works on cells (feature, value, z)
+of a few features at a time, so the disk it needs has a bound:
+
+1. ``feature`` is the column's number. z is the label in thousandths times
+   2^36 plus 36 bits of a hash of the row, which breaks ties exactly and
+   stands in for the tiny random noise of the usual estimator.
+2. Cells are dealt out by ranges of (feature, value, z). Each task finds how
+   often a value occurs (``n``; values seen once are dropped) and the distance
+   ``r`` to its ``k = min(3, n - 1)``-th nearest cell. A value that may go on in
+   the next task leaves its count and its outermost cells to the driver.
+3. ``m`` counts the feature's cells with |z' - z| < r, the cell itself included:
+   those below z + r less those up to z - r. Cells and interval ends meet in
+   buckets of z, first at the lower end, then at the upper one. They travel as packed
+   numbers, one row per feature, bucket and task.
+4. With N the feature's remaining cells, the score is
+   max(0, psi(N) + mean psi(k) - mean psi(n) - mean psi(m)).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from formcast.operators.stats import bucketed
 from formcast.plans.evaluation import POOLED_NUMERIC, eligible_rows
-from formcast.session import output_dir
+from formcast.session import scratch_dir
 from formcast.sources.schemas import LABEL
 
 # z = label in thousandths * 2^TIE_BITS + low TIE_BITS bits of a row hash;
@@ -50,6 +51,10 @@ TIE_BITS = 36
 # hash part of z) is still spread over many buckets.
 ROWS_PER_Z_BUCKET = 50_000
 
+# Cells (one feature of one row) that one task sorts, and that are on disk at a time if a single feature has no more.
+CELLS_PER_TASK = 1_000_000
+CELLS_AT_ONCE = 25_000_000
+
 
 def relevance_rows(features: DataFrame, numeric: Sequence[str] = POOLED_NUMERIC) -> DataFrame:
     """Eligible rows with the numeric features and the label, NULL as 0, plus a row key."""
@@ -79,148 +84,200 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, corr double")
 
 
-def digamma(x: Column) -> Column:
-    """psi(x) for x >= 1: six recurrence steps, then the asymptotic series."""
+def digamma(x, log: Callable = F.log):
+    """psi(x) for x >= 1: six recurrence steps, then the asymptotic series. For numbers, ``log`` is numpy's."""
     y = x + 6.0
     inv = 1.0 / y
     inv2 = inv * inv
-    series = F.log(y) - 0.5 * inv - inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240))))
-    return series - sum((1.0 / (x + float(i)) for i in range(6)), F.lit(0.0))
+    series = log(y) - 0.5 * inv - inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (1.0 / 240))))
+    return series - sum(1.0 / (x + float(i)) for i in range(6))
 
 
-def z_bucketing(rows: DataFrame):
-    """A function adding ``bucket`` for a column on the scale of z, with buckets of about equal row counts.
+def label_bounds(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """Approximate quantiles of ``rows.z``, which bound buckets of about equal row counts.
 
-    Bounds are approximate quantiles of ``rows.z``, as many as the row count asks for. Any monotone
-    bucketing gives the same scores; equal-sized buckets keep the per-bucket windows neither tiny nor skewed.
+    Any bounds give the same scores; equal-sized buckets keep the tasks neither tiny nor skewed.
     """
-    size = -(-rows.count() // ROWS_PER_Z_BUCKET)
+    size = -(-n_rows // ROWS_PER_Z_BUCKET)
     grid = [i / size for i in range(1, size)]
-    bounds = rows.agg(F.percentile_approx("z", grid, max(10_000, 10 * size))).first()[0] if grid else []
+    return np.array(rows.agg(F.percentile_approx("z", grid, max(10_000, 10 * size))).first()[0] if grid else [], np.int64)
+
+
+def nearest_distance(z: np.ndarray, place: np.ndarray, size: np.ndarray, k: int) -> np.ndarray:
+    """Distance of each cell to the ``k``-th nearest of its value (the farthest, if there are fewer), 1 at least.
+
+    Cells are in order of value and ``z``; ``place`` counts from 0 within the ``size`` cells of a value.
+    """
+    before, after = [np.zeros_like(z)], [np.zeros_like(z)]
+    for i in range(1, k + 1):
+        for side, cells, missing in ((before, slice(i, None), place < i), (after, slice(None, -i), size - place <= i)):
+            gap = np.full_like(z, np.iinfo(np.int64).max)
+            gap[cells] = z[i:] - z[:-i]
+            gap[missing] = np.iinfo(np.int64).max
+            side.append(gap)
+    distance = np.ones_like(z)
+    for n in range(1, k + 1):  # the n nearest are i cells on one side and n - i on the other
+        nearest = np.minimum.reduce([np.maximum(before[i], after[n - i]) for i in range(n + 1)])
+        distance = np.where(np.minimum(size - 1, k) == n, nearest, distance)
+    return np.maximum(distance, 1)
+
+
+def packed(feature: np.ndarray, position: np.ndarray, bounds: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row per feature and bucket of ``position``, with the numbers of each column as bytes."""
+    bucket = np.searchsorted(bounds, position, "right")
+    order = np.lexsort((bucket, feature))
+    feature, bucket = feature[order], bucket[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(feature) != 0) | (np.diff(bucket) != 0))[: len(order)])
+    parts = {name: np.split(values[order], starts[1:]) for name, values in columns.items()}
+    cells = {name: [part.tobytes() for part in split][: len(starts)] for name, split in parts.items()}
+    return pd.DataFrame({"feature": feature[starts], "bucket": bucket[starts], **cells})
+
 
-    def with_bucket(df: DataFrame, column: str) -> DataFrame:
-        return bucketed(df.withColumn("_z", F.col(column).cast("double")), ["_z"], ["bucket"], [bounds]).drop("_z")
+def unpacked(column: Iterable[bytes | None]) -> np.ndarray:
+    """All numbers of a column of ``packed`` rows."""
+    return np.frombuffer(b"".join(part for part in column if part is not None), np.int64)
 
-    return with_bucket
+
+def interval_rows(feature: np.ndarray, z: np.ndarray, distance: np.ndarray, bounds: np.ndarray) -> list[pd.DataFrame]:
+    """Packed cells by their own bucket, and their intervals by the bucket of the lower end."""
+    low, high = z - distance, z + distance
+    return [packed(feature, z, bounds, points=z), packed(feature, low, bounds, low=low, high=high)]
+
+
+NEIGHBOURS = "feature int, bucket int, points binary, low binary, high binary, value double, n long, psi double"
+
+
+def neighbour_rows(bounds: np.ndarray, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from a task's range of cells to ``NEIGHBOURS`` rows.
+
+    Rows of bucket -1 hold, per feature, the count ``n`` of cells and their sum of psi(k) - psi(n); or, for the task's first
+    and last value, which other tasks may share, the count, the outermost cells (``points``) and which of
+    them still need neighbours (``low``).
+    """
+    names = [field.split()[0] for field in NEIGHBOURS.split(", ")]
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = [batch for batch in batches if len(batch)]
+        if not batches:
+            return
+        cells = pd.concat(batches)
+        feature, value, z = (cells[name].to_numpy() for name in ("feature", "value", "z"))
+        order = np.lexsort((z, value, feature))
+        feature, value, z = feature[order], value[order], z[order]
+        same = (value[1:] == value[:-1]) | (np.isnan(value[1:]) & np.isnan(value[:-1]))
+        starts = np.flatnonzero(np.append(True, ~same | (np.diff(feature) != 0)))
+        sizes = np.diff(np.append(starts, len(z)))
+        size, place = np.repeat(sizes, sizes), np.arange(len(z)) - np.repeat(starts, sizes)
+        shared = np.zeros(len(starts), bool)
+        shared[[0, -1]] = True
+        outermost = (place < k) | (size - place <= k)
+        settled = np.where(np.repeat(shared, sizes), ~outermost, size > 1)
+        distance = nearest_distance(z, place, size, k)
+        for rows in interval_rows(feature[settled], z[settled], distance[settled], bounds):
+            yield rows.reindex(columns=names)
+
+        whole = ~shared & (sizes > 1)
+        n = sizes[whole]
+        psi = n * (digamma(np.minimum(n - 1.0, k), np.log) - digamma(n.astype(float), np.log))
+        sums = pd.DataFrame({"feature": feature[starts][whole], "bucket": -1, "n": n, "psi": psi})
+        yield sums.groupby(["feature", "bucket"], as_index=False).sum().reindex(columns=names)
+        for run in np.flatnonzero(shared):
+            here = np.arange(starts[run], starts[run] + sizes[run])
+            here = here[(place[here] < 2 * k) | (sizes[run] - place[here] <= 2 * k)]
+            edge = {"points": z[here].tobytes(), "low": outermost[here].astype(np.int64).tobytes()}
+            row = {"feature": feature[starts[run]], "bucket": -1, "value": value[starts[run]], "n": sizes[run], **edge}
+            yield pd.DataFrame([row]).reindex(columns=names)
+
+    return found
+
+
+def joined_edges(edges: pd.DataFrame, k: int) -> tuple[pd.DataFrame, list[np.ndarray]]:
+    """Values that several tasks may share: their ``(feature, n, psi)``, and feature, z and distance of their outermost cells."""
+    sums, cells = [], []
+    for (feature, _), parts in edges.groupby(["feature", "value"], dropna=False):
+        n, z, waiting = int(parts["n"].sum()), unpacked(parts["points"]), unpacked(parts["low"])
+        if n < 2:
+            continue
+        sums.append((feature, n, n * (digamma(min(n - 1.0, k), np.log) - digamma(float(n), np.log))))
+        order = np.argsort(z, kind="stable")
+        distance = nearest_distance(z[order], np.arange(len(z)), np.full(len(z), len(z)), k)
+        waiting = waiting[order] == 1
+        cells.append((np.full(waiting.sum(), feature, np.int64), z[order][waiting], distance[waiting]))
+    merged = [np.concatenate(part) for part in zip(*cells)] or [np.empty(0, np.int64)] * 3
+    return pd.DataFrame(sums, columns=["feature", "n", "psi"]), merged
+
+
+def information_scores(cells: DataFrame, n_tasks: int, n_features: int, bounds: np.ndarray, k: int) -> dict[int, float]:
+    """The score of each feature in ``cells`` (feature, value, z) that has a value seen twice."""
+    spark = cells.sparkSession
+    with scratch_dir(spark, "neighbours") as path:
+        dealt = cells.repartitionByRange(n_tasks, "feature", "value", "z")
+        dealt.mapInPandas(neighbour_rows(bounds, k), NEIGHBOURS).write.parquet(path)
+        stored = spark.read.schema(NEIGHBOURS).parquet(path)
+        ends = stored.where("bucket = -1").toPandas()
+        edges = ends["points"].notna()
+        sums, outermost = joined_edges(ends[edges], k)
+        sums = pd.concat([ends.loc[~edges, ["feature", "n", "psi"]], sums]).astype(float).groupby("feature").sum()
+
+        columns = ["feature", "bucket", "points", "low", "high"]
+        late = pd.concat([rows.reindex(columns=columns) for rows in interval_rows(*outermost, bounds)]).astype(object)
+        late = [tuple(row) for row in late.where(late.notna(), None).itertuples(index=False)]
+        schema = NEIGHBOURS[: NEIGHBOURS.index(", value")]
+        rows = stored.where("bucket >= 0").select(*columns).union(spark.createDataFrame(late, schema))
+        before = np.zeros((n_features, len(bounds) + 2), np.int64)  # cells of a feature in the buckets before each one
+        sizes = rows.groupBy("feature", "bucket").agg(F.coalesce(F.sum(F.octet_length("points")), F.lit(0)).alias("bytes"))
+        for feature, bucket, size in sizes.collect():
+            before[feature, bucket + 1] = size // 8
+        before = before.cumsum(axis=1)
+
+        def at_low(group: pd.DataFrame) -> pd.DataFrame:
+            feature, bucket = group["feature"].iat[0], group["bucket"].iat[0]
+            points, low, high = np.sort(unpacked(group["points"])), unpacked(group["low"]), unpacked(group["high"])
+            below = before[feature, bucket] + np.searchsorted(points, low, "right")
+            return packed(np.full(len(high), feature), high, bounds, high=high, below=below)
+
+        def at_high(group: pd.DataFrame) -> pd.DataFrame:
+            feature, bucket = group["feature"].iat[0], group["bucket"].iat[0]
+            points, high, below = np.sort(unpacked(group["points"])), unpacked(group["high"]), unpacked(group["below"])
+            m = before[feature, bucket] + np.searchsorted(points, high, "left") - below
+            return pd.DataFrame({"feature": [feature], "psi": [digamma(m.astype(float), np.log).sum()]})
+
+        intervals = rows.groupBy("feature", "bucket").applyInPandas(at_low, "feature int, bucket int, high binary, below binary")
+        met = rows.select("feature", "bucket", "points").where("points is not null").unionByName(intervals, allowMissingColumns=True)
+        inside = met.groupBy("feature", "bucket").applyInPandas(at_high, "feature int, psi double")
+        inside = dict(inside.groupBy("feature").agg(F.sum("psi")).collect())
+    return {
+        int(feature): max(0.0, float(digamma(n, np.log) + (psi - inside[int(feature)]) / n))
+        for feature, n, psi in sums[["n", "psi"]].itertuples()
+    }
 
 
 def mutual_information(rows: DataFrame, columns: Sequence[str], k: int = 3) -> DataFrame:
     """One row per feature: ``feature`` and ``mutual_information`` with the label."""
-    columns = list(columns)
+    columns, spark = list(columns), rows.sparkSession
     # A unique id per row, also for exact repeats, and the tie-breaking part of z.
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("label"))
     ided = rows.select("*", F.xxhash64("row_key", copy).alias("rid"))
     z = F.round(F.col("label") * 1000).cast("long") * F.lit(1 << TIE_BITS) + F.col("rid").bitwiseAND(
         F.lit((1 << TIE_BITS) - 1)
     )
-    # Written once: the bucket bounds and the scores read the same rows.
-    spark, path = rows.sparkSession, output_dir(rows.sparkSession, "relevance-rows")
-    ided.select("*", z.alias("z")).write.parquet(path)
-    with_z = spark.read.parquet(path)
-    with_bucket = z_bucketing(with_z)
-    long = with_bucket(with_z, "z").select(
-        "rid",
-        "z",
-        "bucket",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(c).alias("value")) for i, c in enumerate(columns)])),
-    )
-
-    # Step 2: value sizes from per-bucket counts, never a window over a whole
-    # value's rows. Joining on (feature, value, bucket) keeps the rows
-    # partitioned as the neighbour window below needs them, and a very
-    # common value stays spread over its buckets.
-    bucket_sizes = long.groupBy("feature", "value", "bucket").agg(F.count(F.lit(1)).alias("bn"))
-    sizes = bucket_sizes.select(
-        "feature", "value", "bucket", F.sum("bn").over(Window.partitionBy("feature", "value")).alias("n")
-    ).where(F.col("n") >= 2)
-    kept = long.join(sizes, ["feature", "value", "bucket"])
-
-    # Step 3: neighbours within the row's bucket, plus the edges of the
-    # three nearest non-empty buckets on either side of the same value.
-    in_bucket = Window.partitionBy("feature", "value", "bucket").orderBy("z")
-    near = [F.lag("z", i).over(in_bucket) for i in range(1, k + 1)] + [
-        F.lead("z", i).over(in_bucket) for i in range(1, k + 1)
-    ]
-    first_last = kept.select("feature", "value", "bucket", "z", *[c.alias(f"nb{i}") for i, c in enumerate(near)])
-    head = F.array_sort(F.collect_list(F.when(F.col(f"nb{k - 1}").isNull() | F.col(f"nb{2 * k - 1}").isNull(), F.col("z"))))
-    edge = first_last.groupBy("feature", "value", "bucket").agg(head.alias("edge"))
-    across = Window.partitionBy("feature", "value").orderBy("bucket")
-    outside = edge.select(
-        "feature",
-        "value",
-        "bucket",
-        F.flatten(F.array(*[F.coalesce(F.lag("edge", i).over(across), F.array().cast("array<long>"))
-                             for i in range(1, k + 1)])).alias("before"),
-        F.flatten(F.array(*[F.coalesce(F.lead("edge", i).over(across), F.array().cast("array<long>"))
-                             for i in range(1, k + 1)])).alias("after"),
-    )
-    kk = F.least(F.lit(k), F.col("n") - 1)
-    candidates = F.concat(F.array(*[F.col(f"nb{i}") for i in range(2 * k)]), F.col("before"), F.col("after"))
-    distances = F.array_sort(F.filter(F.transform(candidates, lambda c: F.abs(F.col("z") - c)), lambda d: d.isNotNull()))
-    points = (
-        kept.select("rid", "feature", "value", "bucket", "z", "n", *[c.alias(f"nb{i}") for i, c in enumerate(near)])
-        .join(outside, ["feature", "value", "bucket"])
-        .select("rid", "feature", "z", "n", kk.alias("k"), distances.alias("d"))
-        .select("rid", "feature", "z", "n", "k", F.greatest(F.element_at("d", F.col("k").cast("int")), F.lit(1)).alias("r"))
-    )
-
-    # Step 4: events are points (kind 1), upper ends (kind 0, ordered before
-    # equal points: the running count is points strictly below) and lower ends
-    # (kind 2, after equal points: points at or below).
-    # The upper end also carries the point's n and k, so the scores need no
-    # join back to the points.
-    no_id = F.lit(None).cast("long")
-    events = points.select(
-        "feature",
-        F.inline(
-            F.array(
-                F.struct(F.col("z").alias("pos"), F.lit(1).alias("kind"), no_id.alias("rid"),
-                         no_id.alias("n"), no_id.alias("k")),
-                F.struct((F.col("z") + F.col("r")).alias("pos"), F.lit(0).alias("kind"), F.col("rid"),
-                         F.col("n").cast("long").alias("n"), F.col("k").cast("long").alias("k")),
-                F.struct((F.col("z") - F.col("r")).alias("pos"), F.lit(2).alias("kind"), F.col("rid"),
-                         no_id.alias("n"), no_id.alias("k")),
-            )
-        ),
-    )
-    events = with_bucket(events, "pos")
-    per_bucket = events.groupBy("feature", "bucket").agg(F.count_if(F.col("kind") == 1).alias("bn"))
-    offsets = per_bucket.select(
-        "feature",
-        "bucket",
-        F.coalesce(
-            F.sum("bn").over(Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
-    running = F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(
-        Window.partitionBy("feature", "bucket").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    ends = (
-        events.select("*", running.alias("run"))
-        .where(F.col("kind") != 1)
-        .join(offsets, ["feature", "bucket"])
-        .select("feature", "rid", "kind", "n", "k", (F.col("offset") + F.col("run")).alias("count"))
-    )
-    m = ends.groupBy("feature", "rid").agg(
-        (F.sum(F.when(F.col("kind") == 0, F.col("count"))) - F.sum(F.when(F.col("kind") == 2, F.col("count")))).alias("m"),
-        F.max("n").alias("n"),
-        F.max("k").alias("k"),
-    )
-
-    # Step 5.
-    scored = m.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("N"),
-        F.avg(digamma(F.col("k").cast("double"))).alias("psi_k"),
-        F.avg(digamma(F.col("n").cast("double"))).alias("psi_n"),
-        F.avg(digamma(F.col("m").cast("double"))).alias("psi_m"),
-    )
-    score = F.greatest(
-        F.lit(0.0), digamma(F.col("N").cast("double")) + F.col("psi_k") - F.col("psi_n") - F.col("psi_m")
-    )
-    catalog = rows.sparkSession.createDataFrame(list(enumerate(columns)), "feature int, name string")
-    return catalog.join(scored.select("feature", score.alias("mutual_information")), "feature", "left").select(
-        F.col("name").alias("feature"), F.coalesce("mutual_information", F.lit(0.0)).alias("mutual_information")
+    scores = {}
+    with scratch_dir(spark, "relevance-rows") as path:
+        ided.select(*columns, z.alias("z")).write.parquet(path)
+        table = spark.read.parquet(path)
+        n_rows = table.count()
+        bounds = label_bounds(table, n_rows)
+        at_once = max(1, CELLS_AT_ONCE // max(1, n_rows))
+        for first in range(0, len(columns) if n_rows else 0, at_once):
+            some = list(enumerate(columns))[first : first + at_once]
+            # Adding 0.0 makes -0.0 and 0.0 one value.
+            pairs = [F.struct(F.lit(i).alias("feature"), (F.col(c).cast("double") + 0.0).alias("value")) for i, c in some]
+            cells = table.select("z", F.inline(F.array(*pairs))).where("z is not null and value is not null")
+            n_cells = n_rows * len(some)
+            n_tasks = max(-(-n_cells // CELLS_PER_TASK), min(-(-n_cells // 20_000), spark.sparkContext.defaultParallelism))
+            scores |= information_scores(cells, n_tasks, len(columns), bounds, k)
+    return spark.createDataFrame(
+        [(c, scores.get(i, 0.0)) for i, c in enumerate(columns)], "feature string, mutual_information double"
     )
 
 

@@ -271,6 +271,26 @@ def test_mutual_information_matches_brute_force(spark, monkeypatch, rows_per_buc
     assert got["x1"] > got["x2"]
 
 
+def test_mutual_information_in_pieces_equals_one_piece_and_leaves_no_tables(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    n = 600
+    pdf = pd.DataFrame({"row_key": np.arange(n), "label": np.round(rng.normal(size=n) * 4, 1), "same": 0.0})
+    pdf["sign"] = np.where(pdf.label > 0, 0.0, np.where(rng.random(n) < 0.5, -0.0, 1.0))
+    pdf["many"] = np.round(pdf.label + rng.normal(size=n), 1)
+    pdf["once"] = np.arange(n, dtype=float)
+    df, columns = spark.createDataFrame(pdf), ["same", "sign", "many", "once"]
+    tables = os.path.join(spark.conf.get("spark.checkpoint.dir"), "formcast")
+    before = set(os.listdir(tables)) if os.path.exists(tables) else set()
+    whole = {r.feature: r.mutual_information for r in mutual_information(df, columns).collect()}
+    # Values now run on over many tasks, some of them with two or three cells only.
+    for name, value in {"CELLS_PER_TASK": 9, "CELLS_AT_ONCE": 2 * n, "ROWS_PER_Z_BUCKET": 40}.items():
+        monkeypatch.setattr(relevance, name, value)
+    pieces = {r.feature: r.mutual_information for r in mutual_information(df, columns).collect()}
+    assert pieces == pytest.approx(whole, abs=1e-9)
+    assert whole["once"] == 0.0 and whole["many"] > 0.1
+    assert set(os.listdir(tables)) == before
+
+
 def test_holdout_split_exact_size_and_twins_together(spark):
     rows = [(f"p{i % 97}", 2021 + i % 2, i % 17, "A" if i % 3 else "B") for i in range(1200)]
     df = spark.createDataFrame(rows, "player_id string, season int, week int, position string")
