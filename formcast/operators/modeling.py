@@ -207,8 +207,12 @@ def model_columns(numeric: Sequence[str], categorical: Sequence[str]) -> list[st
 
 
 def train_partitions(n_rows: int, parallelism: int) -> int:
-    """Partitions for a training set: all cores for mid-size sets, bounded task size for large ones."""
-    return max(1, min(-(-n_rows // 10_000), parallelism), -(-n_rows // 500_000))
+    """Partitions for a training set: all cores for mid-size sets, bounded task size for large ones.
+
+    Large sets get as many tasks for every core, so no round of tasks leaves cores idle.
+    """
+    rounds = max(1, -(-n_rows // (500_000 * parallelism)))
+    return max(1, min(-(-n_rows // 10_000), rounds * parallelism))
 
 
 @dataclass(frozen=True)

@@ -137,6 +137,12 @@ def test_train_partitions_use_cores_then_bound_task_size():
     assert train_partitions(40_000_000, 8) == 80
 
 
+def test_large_training_sets_leave_no_core_idle():
+    for n_rows in (4_100_000, 6_700_000, 40_000_001):
+        assert train_partitions(n_rows, 12) % 12 == 0
+        assert n_rows / train_partitions(n_rows, 12) <= 500_000
+
+
 def test_own_label_never_reaches_own_code(spark):
     rows = [(i, "a" if i % 2 else "b", float(i)) for i in range(40)] + [(99, None, 7.0)]
     before = spark.createDataFrame(rows, "id int, club string, y double")
