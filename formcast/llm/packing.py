@@ -5,7 +5,8 @@ still holds it; a new sequence is opened only when none has room. Pieces of one
 are alike, so all sequences with the same room are filled in one step, with the result of
 placing piece by piece. The rule needs only how many pieces there are of each length: the
 driver plans over that histogram (at most ``capacity`` counts), in steps that do not grow
-with the corpus, and tasks look up each piece's place.
+with the corpus, and tasks look up each piece's place. Pieces of one length take their places in
+an order that depends on their documents' ids alone, so it is the same in a corpus of any size.
 
 Defined results: a NULL text counts as empty and holds only the end token.
 Every token of every document lands in exactly one sequence.
@@ -27,7 +28,7 @@ from formcast.llm.tokens import encoder
 
 CAPACITY = 1024
 END_ID = 2
-PIECES_PER_SHARD = 50_000
+SHARDS = 256  # groups in which pieces of one length are ranked, whatever their number
 
 
 def piece_bounds(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -94,8 +95,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their places in as few sequences as the rule finds."""
     pieces = stored(pieces, "pieces")
-    shards = 1 + pieces.count() // PIECES_PER_SHARD
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS))
     per_shard = pieces.groupBy("length", shard.alias("_shard")).agg(F.count("*").alias("_n"))
     per_shard = stored(per_shard, "piece-lengths")
     totals = per_shard.groupBy("length").agg(F.sum("_n").alias("n")).collect()

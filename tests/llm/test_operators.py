@@ -128,6 +128,15 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert len(by_sequence) <= 1.05 * math.ceil(sum(r.length for r in rows) / 64) + 1
 
 
+def test_pieces_keep_their_order_when_the_corpus_grows(spark):
+    def first_documents(n_documents):
+        pieces = spark.range(n_documents).selectExpr("id doc_id", "0 piece", "64L length")
+        rows = packing.pack(pieces, capacity=64).filter("doc_id < 100").collect()
+        return [r.doc_id for r in sorted(rows, key=lambda r: r.sequence_id)]
+
+    assert first_documents(100) == first_documents(60_000)
+
+
 @pytest.mark.parametrize("copies", [1, 900])
 def test_many_pieces_are_packed_by_the_rule_for_few(copies):
     rng = random.Random(4)
