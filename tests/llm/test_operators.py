@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -276,6 +277,21 @@ def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, order):
         assert rows[i].train_tokens == total and rows[i].n_known == sum(w in counts for w in tokens(text))
 
 
+def test_slices_keep_backoff_scores_and_leave_no_sequences_on_disk(spark, tmp_path, monkeypatch):
+    texts = [" ".join(map(str, random.Random(i).choices(range(3000), k=1500))) for i in range(30)]
+    docs = table(spark, texts).coalesce(2).cache()
+
+    def scores():
+        return {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 > 0).collect()}
+
+    monkeypatch.setattr("formcast.llm.tables.output_dir", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    whole = scores()
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+    for name, value in {"SLICE_TOKENS": 20_000, "PART_TOKENS": 5_000, "CHUNK": 4_000}.items():
+        monkeypatch.setattr(language_model, name, value)
+    assert scores() == pytest.approx(whole)
+
+
 def test_quality_prefers_prose(spark):
     prose = [". ".join(sentence(100 * i + j, 9).capitalize() for j in range(6)) + "." for i in range(60)]
     junk = [" ".join(f"{w.upper()}!!%%##" for w in sentence(i, 40).split()) for i in range(30)]
